@@ -19,25 +19,7 @@ from pyspark.sql import functions as F
 from eventmarts import schemas
 from eventmarts.sources import raw
 from eventmarts.sources.lake import as_date, read_events
-from eventmarts.sources.sinks import partition_path
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+from eventmarts.sources.sinks import partition_path, path_exists, remove_own_folder
 
 
 def _staging(root: str) -> str:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,33 @@ from pyspark.sql import functions as F
 from eventmarts.sources.lake import as_date
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds at least one data file."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def partition_path(root: str, date: str | dt.date, column: str = "date") -> str:
     """Folder of one date of a date-partitioned mart."""
     return os.path.join(root, f"{column}={as_date(date).isoformat()}")
@@ -48,6 +76,15 @@ def write_snapshot(df: DataFrame, root: str, name: str, depth: int, date: str |
     return leaf
 
 
+def list_partitions(spark: SparkSession, root: str, column: str = "date") -> list[str]:
+    """Values of the ``<column>=<value>`` folders directly under ``root``."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix) :] for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix)]
+
+
 def write_partitioned(
     df: DataFrame,
     root: str,
@@ -56,26 +93,28 @@ def write_partitioned(
 ) -> str:
     """Replace the partitions present in ``df`` and leave all others alone.
 
-    With ``expected_dates`` (for a ``date``-partitioned mart), dates that the
-    run covered but produced no rows for are cleared as well, so a re-run never
-    keeps stale rows.
+    With ``expected_dates`` (for a ``date``-partitioned mart) the run owns
+    exactly those dates: the result is first written to a staging folder next
+    to the mart, the dates it produced replace theirs, and the expected dates
+    it did not produce are cleared, so a re-run never keeps stale rows.
     """
     cols = list(columns)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(root)
-    )
-    if expected_dates is not None and cols == ["date"]:
-        spark = df.sparkSession
-        written = {
-            r["date"] for r in spark.read.parquet(root).select("date").distinct().collect()
-        }
-        empty = df.drop("date").limit(0)
-        for d in expected_dates:
-            if as_date(d) not in written:
-                write_date(empty.withColumn("date", F.lit(as_date(d))), root, d)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
+    if expected_dates is None or cols != ["date"]:
+        writer.parquet(root)
+        return root
+    spark = df.sparkSession
+    staging = os.path.join(os.path.dirname(os.path.normpath(root)), "_staging", uuid.uuid4().hex)
+    df.write.mode("overwrite").partitionBy("date").parquet(staging)
+    produced = {as_date(v) for v in list_partitions(spark, staging)}
+    if produced:
+        staged = spark.read.schema(df.schema).parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(root)
+    empty = df.limit(0)
+    for d in expected_dates:
+        if as_date(d) not in produced:
+            write_date(empty, root, d)
+    remove_own_folder(spark, staging)
     return root
 
 
