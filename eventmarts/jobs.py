@@ -20,6 +20,7 @@ from eventmarts import schemas
 from eventmarts.plans import activity, channels, connections, geo, graph, interests, quality, sketches, tags
 from eventmarts.sources import ingest, lake, reference, sinks
 from eventmarts.session import lake_root
+from eventmarts.streaming import jobs as streams
 
 # The configured schedule: run dates, windows and thresholds of each mart.
 RUN_DATE = dt.date(2022, 5, 31)
@@ -488,3 +489,54 @@ def approx_city_daily_active_users(spark: SparkSession, folder: str) -> DataFram
 
 def approx_messages_per_user_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.messages_per_user_quantiles(events(spark, folder), _located_messages(spark, folder), RUN_DATE)
+
+
+# --- streams -------------------------------------------------------------------------
+
+
+def _stream_dir(spark: SparkSession, folder: str, *parts: str) -> str:
+    return os.path.join(lake_root(spark, folder), "streams", *parts)
+
+
+def stream_city_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the city-enriched event table current as the log streams in; returns the table."""
+    out = _stream_dir(spark, folder, "events_city")
+    query = streams.city_enrichment_stream(
+        spark, lake.table_path(folder, lake.FEED_EVENTS), cities(spark, folder), out, _stream_dir(spark, folder, "_checkpoints", "events_city")
+    )
+    streams.run(query)
+    return sinks.read_back(spark, out).select(*schemas.FLAT_NAMES, "zone_id", "city")
+
+
+def stream_ingest_raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the raw feed continuously, exactly once; returns the curated rows it holds."""
+    root = _stream_dir(spark, folder, "events")
+    query = streams.ingest_stream(
+        spark,
+        lake.table_path(folder, lake.RAW_EVENT_LINES),
+        root,
+        _stream_dir(spark, folder, "rejects"),
+        _stream_dir(spark, folder, "_checkpoints", "ingest"),
+    )
+    streams.run(query)
+    return flat(lake.read_events(spark, root))
+
+
+def stream_zone_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running located events per day, city and type over the streamed log."""
+    table = _stream_dir(spark, folder, "zone_daily_counts")
+    query = streams.zone_daily_counts_stream(
+        spark, lake.table_path(folder, lake.FEED_EVENTS), cities(spark, folder), table, _stream_dir(spark, folder, "_checkpoints", "zone_daily_counts")
+    )
+    streams.run(query)
+    return sinks.read_back(spark, table).select("date", "zone_id", "event_type", "events")
+
+
+def stream_tag_author_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running distinct authors, uses and first use per tag over the streamed messages."""
+    table = _stream_dir(spark, folder, "tag_author_pairs")
+    query = streams.tag_author_stream(
+        spark, lake.table_path(folder, lake.FEED_EVENTS), table, _stream_dir(spark, folder, "_checkpoints", "tag_author_pairs")
+    )
+    streams.run(query)
+    return streams.tag_author_summary(sinks.read_back(spark, table))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from eventmarts.sources.lake import as_date
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -30,13 +31,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def has_files(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` exists and holds at least one data file."""
-    fs, p = _fs(spark, folder)
+    fs, p = filesystem(spark, folder)
     if not fs.exists(p):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
@@ -44,7 +45,7 @@ def has_files(spark: SparkSession, folder: str) -> bool:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created in the same run."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -78,7 +79,7 @@ def write_snapshot(df: DataFrame, root: str, name: str, depth: int, date: str |
 
 def list_partitions(spark: SparkSession, root: str, column: str = "date") -> list[str]:
     """Values of the ``<column>=<value>`` folders directly under ``root``."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     prefix = f"{column}="
