@@ -246,6 +246,11 @@ def user_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.influence_rank(events(spark, folder), RUN_DATE)
 
 
+def mutual_contact_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-contacts sharing at least three contacts in the last 7 days."""
+    return graph.mutual_contact_suggestions(events(spark, folder), RUN_DATE, SHORT_DEPTH, 3)
+
+
 # --- ingest and reference tables ----------------------------------------------------
 
 

@@ -161,3 +161,84 @@ def influence_rank(events: DataFrame, date: str | dt.date) -> DataFrame:
     ranks = pagerank(like_graph(events, date))
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
+
+
+def mutual_contacts(edges: DataFrame, min_common: int = 3, heavy_degree: int = 1000) -> DataFrame:
+    """``(user_left, user_right, common_contacts)`` for non-adjacent pairs sharing at least ``min_common`` contacts.
+
+    ``edges`` holds undirected ``(u, v)`` pairs.  Pairing the neighbours of
+    every node would cost the square of the largest degree, so contacts are
+    split by degree:
+
+    * a light contact (degree up to ``heavy_degree``) pairs its neighbours,
+      at most ``heavy_degree`` squared pairs each, summed per pair;
+    * heavy contacts are few (at most ``2 |E| / heavy_degree``): each user's
+      set of heavy contacts is one small array, and the heavy contacts two
+      users share are the intersection of their arrays.
+
+    Pairs with a light contact in common get their heavy share from that
+    intersection.  Pairs sharing only heavy contacts share at least
+    ``min_common`` of them, so they are found by grouping users on each
+    ``min_common``-subset of their heavy contacts; every pair in such a group
+    is a true result, so the work follows the size of the result.
+    """
+    und = _undirected(edges)
+    adj = _both_ways(und).select(F.col("u").alias("x"), F.col("v").alias("c"))
+    degree = adj.groupBy("c").agg(F.count("*").alias("deg"))
+    tagged = adj.join(degree, "c")
+    light = tagged.where(F.col("deg") <= heavy_degree).select("x", "c")
+    heavy = tagged.where(F.col("deg") > heavy_degree).select("x", "c")
+
+    a, b = light.alias("a"), light.alias("b")
+    light_pairs = (
+        a.join(b, (F.col("a.c") == F.col("b.c")) & (F.col("a.x") < F.col("b.x")))
+        .groupBy(F.col("a.x").alias("user_left"), F.col("b.x").alias("user_right"))
+        .agg(F.count("*").alias("light"))
+    )
+    hsets = heavy.groupBy("x").agg(F.array_sort(F.collect_set("c")).alias("h"))
+    left_h = hsets.select(F.col("x").alias("user_left"), F.col("h").alias("hl"))
+    right_h = hsets.select(F.col("x").alias("user_right"), F.col("h").alias("hr"))
+
+    def shared(hl, hr):
+        return F.coalesce(F.size(F.array_intersect(hl, hr)), F.lit(0))
+
+    with_light = (
+        light_pairs.join(left_h, "user_left", "left")
+        .join(right_h, "user_right", "left")
+        .select("user_left", "user_right", (F.col("light") + shared(F.col("hl"), F.col("hr"))).alias("common_contacts"))
+    )
+
+    k = min_common
+    subsets = heavy.select("x", F.col("c").alias("c1"))
+    for i in range(2, k + 1):
+        nxt = heavy.select(F.col("x"), F.col("c").alias(f"c{i}"))
+        subsets = subsets.join(nxt, "x").where(F.col(f"c{i}") > F.col(f"c{i - 1}"))
+    keys = [f"c{i}" for i in range(1, k + 1)]
+    s1 = subsets.select(F.col("x").alias("user_left"), *keys)
+    s2 = subsets.select(F.col("x").alias("user_right"), *keys)
+    heavy_only = (
+        s1.join(s2, keys)
+        .where(F.col("user_left") < F.col("user_right"))
+        .select("user_left", "user_right")
+        .distinct()
+        .join(light_pairs.select("user_left", "user_right"), ["user_left", "user_right"], "left_anti")
+        .join(left_h, "user_left")
+        .join(right_h, "user_right")
+        .select("user_left", "user_right", shared(F.col("hl"), F.col("hr")).alias("common_contacts"))
+    )
+    pairs = with_light.unionByName(heavy_only).where(F.col("common_contacts") >= min_common)
+    linked = und.select(F.col("a").alias("user_left"), F.col("b").alias("user_right"))
+    return pairs.join(linked, ["user_left", "user_right"], "left_anti")
+
+
+def mutual_contact_suggestions(events: DataFrame, date: str | dt.date, depth: int, min_common: int = 3) -> DataFrame:
+    """People-you-may-know over the private messages of the window ending on ``date``."""
+    from eventmarts.sources.lake import in_window
+
+    pm = events.where(
+        (F.col("event_type") == "message")
+        & in_window(date, depth)
+        & F.col("message_from").isNotNull()
+        & F.col("message_to").isNotNull()
+    )
+    return mutual_contacts(pm.select(F.col("message_from").alias("u"), F.col("message_to").alias("v")), min_common)

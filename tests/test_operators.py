@@ -200,3 +200,27 @@ def test_pagerank_matches_linear_solve(spark):
     for node in nodes:
         assert got[node] == pytest.approx(want[idx[node]], rel=1e-9, abs=1e-12)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+
+
+@pytest.mark.parametrize("heavy_degree", [2, 4, 1000])
+def test_mutual_contacts_match_brute_force(spark, heavy_degree):
+    from eventmarts.plans.graph import mutual_contacts
+
+    rnd = random.Random(heavy_degree)
+    edges = [(rnd.randint(1, 25), rnd.randint(1, 25)) for _ in range(120)]
+    edges += [(100, n) for n in range(1, 20)] + [(101, n) for n in range(1, 20)] + [(102, n) for n in range(5, 25)]
+    und = {(min(a, b), max(a, b)) for a, b in edges if a != b}
+    nbrs = {}
+    for a, b in und:
+        nbrs.setdefault(a, set()).add(b)
+        nbrs.setdefault(b, set()).add(a)
+    want = set()
+    for u in nbrs:
+        for w in nbrs:
+            if u < w and (u, w) not in und:
+                n = len(nbrs[u] & nbrs[w])
+                if n >= 3:
+                    want.add((u, w, n))
+    df = spark.createDataFrame(edges, "u long, v long")
+    got = {tuple(r) for r in mutual_contacts(df, 3, heavy_degree).collect()}
+    assert got == want
