@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmarts import schemas
 from eventmarts.plans import activity, channels, connections, geo, graph, interests, quality, sketches, tags
@@ -496,6 +497,48 @@ def approx_messages_per_user_quantiles(spark: SparkSession, folder: str) -> Data
     return sketches.messages_per_user_quantiles(events(spark, folder), _located_messages(spark, folder), RUN_DATE)
 
 
+# --- the daily run -----------------------------------------------------------------------
+
+REPORT = T.StructType(
+    [
+        T.StructField("step", T.StringType(), False),
+        T.StructField("run_date", T.DateType(), False),
+        T.StructField("depth", T.IntegerType(), False),
+        T.StructField("rows_written", T.LongType(), False),
+    ]
+)
+
+
+def daily_steps() -> list[tuple[str, dt.date, int, object]]:
+    """The daily run in dependency order: ingest, tag marts, user marts, then connection marts."""
+    return [
+        ("ingest_raw_events_day", BATCH_DATE, 1, ingest_raw_events_day),
+        ("tag_candidates_d7", RUN_DATE, SHORT_DEPTH, tag_candidates_d7),
+        ("tag_candidates_d84", RUN_DATE, LONG_DEPTH, tag_candidates_d84),
+        ("user_interests_d7", SHORT_RUN_DATE, SHORT_DEPTH, user_interests_d7),
+        ("user_interests_d28", RUN_DATE, MONTH_DEPTH, user_interests_d28),
+        ("connection_interests_d7", SHORT_RUN_DATE, SHORT_DEPTH, connection_interests_d7),
+    ]
+
+
+def daily_marts_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily steps in order and report the rows each one wrote.
+
+    Each finished step records its report row in a ledger next to the marts.
+    A run that stopped part way is simply started again: finished steps are
+    skipped, and an unfinished step rewrites its own partitions from scratch,
+    so nothing is duplicated or left half written.
+    """
+    ledger = os.path.join(lake_root(spark, folder), "runs", f"daily-{BATCH_DATE.isoformat()}")
+    for name, run_date, depth, step in daily_steps():
+        done = os.path.join(ledger, name)
+        if sinks.path_exists(spark, os.path.join(done, "_SUCCESS")):
+            continue
+        written = step(spark, folder).count()
+        spark.createDataFrame([(name, run_date, depth, written)], REPORT).coalesce(1).write.mode("overwrite").parquet(done)
+    return spark.read.schema(REPORT).parquet(*[os.path.join(ledger, name) for name, *_ in daily_steps()])
+
+
 # --- streams -------------------------------------------------------------------------
 
 
