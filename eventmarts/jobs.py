@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from eventmarts import schemas
 from eventmarts.plans import activity, channels, connections, geo, graph, interests, quality, sketches, tags
 from eventmarts.sources import ingest, lake, reference, sinks
+from eventmarts.operators.visits import city_visits
 from eventmarts.session import lake_root
 from eventmarts.streaming import jobs as streams
 
@@ -370,25 +371,39 @@ def group_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
 # --- geo ----------------------------------------------------------------------------------
 
 
+def _write_enriched(spark: SparkSession, folder: str, root: str) -> None:
+    enriched = geo.enrich_with_city(flat(events(spark, folder)), cities(spark, folder))
+    sinks.write_partitioned(enriched, root, ["date"])
+
+
+def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The city-enriched event table, labelled once and reused by every geo mart.
+
+    Nearest cities are computed the first time; later geo jobs read the stored
+    table, pruned to the dates and columns they need.
+    """
+    root = mart_root(spark, folder, "events_city")
+    if not sinks.path_exists(spark, os.path.join(root, "_SUCCESS")):
+        _write_enriched(spark, folder, root)
+    return sinks.read_back(spark, root)
+
+
 def _located_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.located_messages(events(spark, folder), cities(spark, folder), RUN_DATE)
+    return geo.located_messages(enriched_events(spark, folder), None, RUN_DATE)
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
-    from eventmarts.operators.visits import city_visits
-
     return city_visits(_located_messages(spark, folder))
 
 
 def _located_events(spark: SparkSession, folder: str, until: dt.date | None = RUN_DATE) -> DataFrame:
-    return geo.located_events(events(spark, folder), cities(spark, folder), until)
+    return geo.located_events(enriched_events(spark, folder), None, until)
 
 
 def events_city_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored event with its nearest city, written partitioned by date."""
+    """Every stored event with its nearest city, written partitioned by date (rerun dates replaced)."""
     root = mart_root(spark, folder, "events_city")
-    enriched = flat(events(spark, folder)).transform(lambda df: geo.enrich_with_city(df, cities(spark, folder)))
-    sinks.write_partitioned(enriched, root, ["date"])
+    _write_enriched(spark, folder, root)
     return sinks.read_back(spark, root).select(*schemas.FLAT_NAMES, "zone_id", "city")
 
 
@@ -465,13 +480,12 @@ def channel_reach_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def home_city_population(spark: SparkSession, folder: str) -> DataFrame:
     located = _located_messages(spark, folder)
-    from eventmarts.operators.visits import city_visits
-
     return geo.home_city_population(city_visits(located), located, HOME_MIN_DAYS)
 
 
 def visitor_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.visitor_share_by_city(events(spark, folder), cities(spark, folder), _visits(spark, folder), RUN_DATE, HOME_MIN_DAYS)
+    located = _located_messages(spark, folder)
+    return geo.visitor_share_by_city(located, city_visits(located), HOME_MIN_DAYS)
 
 
 def city_transition_flows(spark: SparkSession, folder: str) -> DataFrame:

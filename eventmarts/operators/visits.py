@@ -18,18 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmarts.session import checkpoint_dir
+
 
 def located_runs(located: DataFrame, bucket_unit: str = "day") -> DataFrame:
     """Runs of one city inside each ``(user_id, bucket)``.
 
-    ``located`` holds ``user_id, ts, message_id, date, zone_id, city``.
+    ``located`` holds ``user_id, ts, message_id, date, lat, lon, zone_id, city``.
+    Rows equal in ``(ts, message_id)`` are one message delivered twice: the
+    window sort puts them side by side and only the first (least date and
+    position) is kept, so no separate de-duplication shuffle is needed.
     Returns ``user_id, bucket, run, zone_id, city, first_ts, last_ts,
     first_date, last_date``.
     """
     rows = located.withColumn("bucket", F.date_trunc(bucket_unit, F.col("ts")))
-    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "message_id")
+    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "message_id", "date", "lat", "lon")
+    repeat = (F.lag("ts").over(w) == F.col("ts")) & (F.lag("message_id").over(w) == F.col("message_id"))
+    once = rows.withColumn("_repeat", F.coalesce(repeat, F.lit(False))).where(~F.col("_repeat"))
     prev = F.lag("zone_id").over(w)
-    started = rows.withColumn("_start", F.when(prev.isNull() | (prev != F.col("zone_id")), 1).otherwise(0))
+    started = once.withColumn("_start", F.when(prev.isNull() | (prev != F.col("zone_id")), 1).otherwise(0))
     numbered = started.withColumn("run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("user_id", "bucket", "run").agg(
         F.max("zone_id").alias("zone_id"),
@@ -57,15 +64,22 @@ def number_visits(runs: DataFrame) -> DataFrame:
     return numbered.withColumn("visit_no", (F.col("before") + F.col("run") - F.col("cont")).cast("bigint"))
 
 
-def city_visits(located: DataFrame, bucket_unit: str = "day") -> DataFrame:
+def city_visits(located: DataFrame, bucket_unit: str = "day", materialize: bool = True) -> DataFrame:
     """One row per visit: ``user_id, visit_no, zone_id, city, first_ts, last_ts,
     first_date, last_date, length_days``.
 
     A visit's length runs from its first day to the first day of the next
     visit; the last visit runs through the day of its last message, inclusive.
+    The run and visit tables are each read twice (bucket summaries, the
+    next-visit join), so with ``materialize`` they are checkpointed to the
+    shared checkpoint folder instead of being recomputed.
     """
-    runs = number_visits(located_runs(located, bucket_unit))
-    visits = runs.groupBy("user_id", "visit_no").agg(
+    runs = located_runs(located, bucket_unit)
+    if materialize:
+        checkpoint_dir(located.sparkSession)
+        runs = runs.checkpoint()
+    numbered = number_visits(runs)
+    visits = numbered.groupBy("user_id", "visit_no").agg(
         F.max("zone_id").alias("zone_id"),
         F.max("city").alias("city"),
         F.min("first_ts").alias("first_ts"),
@@ -73,6 +87,8 @@ def city_visits(located: DataFrame, bucket_unit: str = "day") -> DataFrame:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
+    if materialize:
+        visits = visits.checkpoint()
     following = visits.select(
         "user_id", (F.col("visit_no") - 1).alias("visit_no"), F.col("first_date").alias("next_first_date")
     )

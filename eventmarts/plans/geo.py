@@ -19,40 +19,67 @@ from eventmarts.operators.visits import city_visits
 from eventmarts.sources.lake import as_date, scan_history
 
 
+LABELS = ("zone_id", "city", "timezone")
+
+
 def enrich_with_city(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every event with ``zone_id`` and ``city`` of its nearest city (NULL without coordinates)."""
-    return nearest_city(events, cities).drop("timezone")
+    """Every event with ``zone_id``, ``city`` and ``timezone`` of its nearest city (NULL without coordinates)."""
+    return nearest_city(events, cities)
+
+
+def _labelled(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
+    """Rows with their city: taken from an already enriched table, else computed."""
+    if all(c in rows.columns for c in LABELS):
+        return rows
+    if cities is None:
+        raise ValueError("events carry no city labels and no city table was given")
+    return nearest_city(rows.drop(*[c for c in LABELS if c in rows.columns]), cities)
 
 
-def located_messages(events: DataFrame, cities: DataFrame, date: str | dt.date) -> DataFrame:
-    """Authors' messages with coordinates up to ``date``, one row per ``(user, ts, message_id)``.
+def located_messages(events: DataFrame, cities: DataFrame | None, date: str | dt.date) -> DataFrame:
+    """Authors' messages with coordinates up to ``date``.
 
     Returns ``user_id, ts, message_id, date, lat, lon, zone_id, city, timezone``.
-    Rows equal in ``ts`` and ``message_id`` are one message delivered twice.
+    ``events`` may be the enriched event table (with ``zone_id``, ``city`` and
+    ``timezone``), in which case no distances are computed again.  Repeated
+    deliveries stay; the marts below treat rows equal in ``ts`` and
+    ``message_id`` as one message.
     """
     msgs = scan_history(events, "message", date).where(
         F.col("message_from").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
-    once = msgs.groupBy(F.col("message_from").alias("user_id"), "ts", "message_id").agg(
-        F.min(F.struct("date", "lat", "lon")).alias("p")
-    )
-    flat = once.select("user_id", "ts", "message_id", "p.date", "p.lat", "p.lon")
-    return nearest_city(flat, cities)
+    keep = ["ts", "message_id", "date", "lat", "lon", *[c for c in LABELS if c in msgs.columns]]
+    rows = msgs.select(F.col("message_from").alias("user_id"), *keep)
+    return _labelled(rows, cities).select("user_id", "ts", "message_id", "date", "lat", "lon", *LABELS)
 
 
-def located_events(events: DataFrame, cities: DataFrame, date: str | dt.date | None = None) -> DataFrame:
-    """Rows of any type with coordinates (up to ``date`` when given), labelled with their city and acting user."""
+def located_events(events: DataFrame, cities: DataFrame | None, date: str | dt.date | None = None) -> DataFrame:
+    """Rows of any type with coordinates (up to ``date`` when given), with their city and acting user."""
     rows = scan_history(events, None, date).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return nearest_city(rows.withColumn("actor", acting_user()), cities)
+    return _labelled(rows.withColumn("actor", acting_user()), cities)
 
 
 def last_located_message(located: DataFrame) -> DataFrame:
-    """Each author's last located message: ``user_id, ts, message_id, date, lat, lon, zone_id, city, timezone``."""
-    order = F.struct("ts", "message_id")
-    last = located.groupBy("user_id").agg(
-        F.max_by(F.struct("ts", "message_id", "date", "lat", "lon", "zone_id", "city", "timezone"), order).alias("l")
+    """Each author's last located message: ``user_id, ts, message_id, date, lat, lon, zone_id, city, timezone``.
+
+    Of rows equal in ``(ts, message_id)`` the one with the least date and
+    position wins, as in the visits.
+    """
+    order = F.struct(
+        "ts",
+        "message_id",
+        (-F.unix_date("date")).alias("nd"),
+        (-F.col("lat")).alias("nlat"),
+        (-F.col("lon")).alias("nlon"),
+        "date",
+        "lat",
+        "lon",
+        "zone_id",
+        "city",
+        "timezone",
     )
-    return last.select("user_id", "l.*")
+    last = located.groupBy("user_id").agg(F.max(order).alias("l"))
+    return last.select("user_id", "l.ts", "l.message_id", "l.date", "l.lat", "l.lon", "l.zone_id", "l.city", "l.timezone")
 
 
 def current_city(located: DataFrame) -> DataFrame:
@@ -132,19 +159,14 @@ def home_city_population(visits: DataFrame, located: DataFrame, longer_than_days
     )
 
 
-def visitor_share_by_city(
-    events: DataFrame, cities: DataFrame, visits: DataFrame, date: str | dt.date, longer_than_days: int = 27
-) -> DataFrame:
+def visitor_share_by_city(located: DataFrame, visits: DataFrame, longer_than_days: int = 27) -> DataFrame:
     """Per city and month: located messages by residents and by everyone else.
 
     Messages are first counted per ``(user, city, month)`` so that the join
-    with the users' home cities moves aggregates, not events.
+    with the users' home cities moves aggregates, not events.  Repeated rows
+    count.
     """
-    msgs = scan_history(events, "message", date).where(
-        F.col("message_from").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    )
-    labelled = nearest_city(msgs.select(F.col("message_from").alias("user_id"), "date", "lat", "lon"), cities)
-    counted = labelled.groupBy("user_id", "zone_id", month_start("date").alias("month")).count()
+    counted = located.groupBy("user_id", "zone_id", month_start("date").alias("month")).count()
     home = home_city(visits, longer_than_days).select("user_id", F.col("zone_id").alias("home_zone"))
     joined = counted.join(home, "user_id", "left")
     resident = F.coalesce(F.col("home_zone") == F.col("zone_id"), F.lit(False))

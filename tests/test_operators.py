@@ -139,9 +139,14 @@ def test_city_visits_match_a_per_user_scan(spark):
     for i in range(40):
         t = base + dt.timedelta(days=i, hours=2)
         rows.append((99, t, 990_000 + i, t.date(), 1 if i < 30 or i >= 35 else 2))
-    df = spark.createDataFrame(rows, "user_id long, ts timestamp_ntz, message_id long, date date, zone_id long").withColumn(
-        "city", F.concat(F.lit("c"), F.col("zone_id").cast("string"))
+    df = (
+        spark.createDataFrame(rows, "user_id long, ts timestamp_ntz, message_id long, date date, zone_id long")
+        .withColumn("city", F.concat(F.lit("c"), F.col("zone_id").cast("string")))
+        .withColumn("lat", F.col("zone_id").cast("double"))
+        .withColumn("lon", F.lit(0.0))
     )
+    # Every message delivered twice must count once.
+    df = df.unionByName(df)
     got = sorted(
         (r.user_id, r.visit_no, r.zone_id, r.first_ts, r.last_ts, r.length_days)
         for r in city_visits(df).collect()
