@@ -374,6 +374,7 @@ def group_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
 def _write_enriched(spark: SparkSession, folder: str, root: str) -> None:
     enriched = geo.enrich_with_city(flat(events(spark, folder)), cities(spark, folder))
     sinks.write_partitioned(enriched, root, ["date"])
+    sinks.mark_complete(spark, root)
 
 
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +384,7 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     table, pruned to the dates and columns they need.
     """
     root = mart_root(spark, folder, "events_city")
-    if not sinks.path_exists(spark, os.path.join(root, "_SUCCESS")):
+    if not sinks.is_complete(spark, root):
         _write_enriched(spark, folder, root)
     return sinks.read_back(spark, root)
 

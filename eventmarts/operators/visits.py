@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmarts.session import checkpoint_dir
+from eventmarts.session import materialize as materialize_stage
 
 
 def located_runs(located: DataFrame, bucket_unit: str = "day") -> DataFrame:
@@ -71,13 +71,12 @@ def city_visits(located: DataFrame, bucket_unit: str = "day", materialize: bool
     A visit's length runs from its first day to the first day of the next
     visit; the last visit runs through the day of its last message, inclusive.
     The run and visit tables are each read twice (bucket summaries, the
-    next-visit join), so with ``materialize`` they are checkpointed to the
+    next-visit join), so with ``materialize`` they are written once to the
     shared checkpoint folder instead of being recomputed.
     """
     runs = located_runs(located, bucket_unit)
     if materialize:
-        checkpoint_dir(located.sparkSession)
-        runs = runs.checkpoint()
+        runs = materialize_stage(runs, "visit-runs")
     numbered = number_visits(runs)
     visits = numbered.groupBy("user_id", "visit_no").agg(
         F.max("zone_id").alias("zone_id"),
@@ -88,7 +87,7 @@ def city_visits(located: DataFrame, bucket_unit: str = "day", materialize: bool
         F.max("last_date").alias("last_date"),
     )
     if materialize:
-        visits = visits.checkpoint()
+        visits = materialize_stage(visits, "visits")
     following = visits.select(
         "user_id", (F.col("visit_no") - 1).alias("visit_no"), F.col("first_date").alias("next_first_date")
     )

@@ -1,8 +1,8 @@
 """Graph jobs over the contact and like graphs: communities and influence.
 
 Both are iterative.  Each round is a few DataFrame joins and aggregates, and
-its result is checkpointed to the shared checkpoint folder, which cuts the
-lineage so that a lost executor recomputes one round, not all of them.
+its result is written to the shared checkpoint folder, which cuts the lineage
+so that a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.session import checkpoint_dir
+from eventmarts.session import materialize
 from eventmarts.sources.lake import scan_history
 
 
@@ -66,10 +66,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     a logarithmic number of rounds and never gather a node's neighbourhood into
     one group: every step is an aggregate or an equi-join.
     """
-    checkpoint_dir(edges.sparkSession)
-    current = _undirected(edges).checkpoint()
+    current = materialize(_undirected(edges), "components")
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)), "components")
         if _is_star_forest(current):
             break
     else:
@@ -123,14 +122,16 @@ def pagerank(
     scalar subqueries.  Rounds stop when the total absolute change falls below
     ``tol``.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    edges = materialize(edges, "pagerank-edges")
+    nodes = materialize(
+        edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct(),
+        "pagerank-nodes",
+    )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+    norm = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "pagerank-norm")
+    sinks = materialize(nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"), "pagerank-sinks")
     n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)), "pagerank-ranks")
     teleport = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
         dangling = ranks.join(sinks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
@@ -143,8 +144,8 @@ def pagerank(
             "node",
             (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
         )
+        new = materialize(new, "pagerank-ranks")
         if i % check_every == 0:
-            new = new.checkpoint()
             change = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]
@@ -152,7 +153,7 @@ def pagerank(
             if change is not None and change < tol:
                 break
         else:
-            ranks = new.checkpoint()
+            ranks = new
     return ranks
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the marts at any scale: adaptive execution re-plans joins
 # and coalesces or splits shuffle partitions from runtime sizes, and the session
@@ -59,3 +60,18 @@ def lake_root(spark: SparkSession, source: str) -> str:
     base = spark.conf.get(LAKE_ROOT_KEY, None) or os.path.join(checkpoint_dir(spark), "eventmarts-lake")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(base, f"{os.path.basename(os.path.normpath(source))}-{tag}")
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the frame only once
+    (an eager reliable checkpoint computes it twice: once to count, once to
+    save) and stores it columnar.  The files survive lost executors; they live
+    under ``eventmarts-stages`` in the checkpoint folder, which can be cleared
+    once the job that made them has finished.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "eventmarts-stages", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

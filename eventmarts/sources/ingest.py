@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmarts import schemas
 from eventmarts.sources import raw
 from eventmarts.sources.lake import as_date, read_events
-from eventmarts.sources.sinks import partition_path, path_exists, remove_own_folder
+from eventmarts.sources.sinks import is_complete, mark_complete, partition_path, remove_own_folder
 
 
 def _staging(root: str) -> str:
@@ -40,8 +40,9 @@ def write_days(flat: DataFrame, root: str) -> None:
 def ensure_log(events: DataFrame, root: str) -> str:
     """Store ``events`` (flat) as the curated log at ``root`` unless it is already there."""
     spark = events.sparkSession
-    if not path_exists(spark, os.path.join(root, "_SUCCESS")):
+    if not is_complete(spark, root):
         write_days(events.select(*schemas.FLAT_NAMES), root)
+        mark_complete(spark, root)
     return root
 
 

@@ -50,6 +50,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def mark_complete(spark: SparkSession, root: str) -> None:
+    """Record that the table at ``root`` was written in full (readers skip ``_`` files)."""
+    fs, p = filesystem(spark, os.path.join(root, COMPLETE_MARKER))
+    fs.create(p, True).close()
+
+
+def is_complete(spark: SparkSession, root: str) -> bool:
+    """Whether a full write of the table at ``root`` has finished."""
+    return path_exists(spark, os.path.join(root, COMPLETE_MARKER))
+
+
 def partition_path(root: str, date: str | dt.date, column: str = "date") -> str:
     """Folder of one date of a date-partitioned mart."""
     return os.path.join(root, f"{column}={as_date(date).isoformat()}")
