@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmarts import schemas
-from eventmarts.plans import activity, channels, connections, geo, graph, interests, quality, sketches, tags
+from eventmarts.plans import activity, channels, connections, geo, graph, interests, predictions, quality, sketches, tags
 from eventmarts.sources import ingest, lake, reference, sinks
 from eventmarts.operators.visits import city_visits
 from eventmarts.session import lake_root
@@ -493,6 +493,32 @@ def city_transition_flows(spark: SparkSession, folder: str) -> DataFrame:
     return geo.city_transition_flows(_visits(spark, folder))
 
 
+# --- predictions ---------------------------------------------------------------------
+
+LIKE_MODEL_CUTOFF = dt.date(2022, 5, 25)
+SEGMENT_TAGS, SEGMENTS = 20, 8
+
+
+def like_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each recent like/dislike is a like, from a model of earlier reactions."""
+    return predictions.like_probability(events(spark, folder), LIKE_MODEL_CUTOFF, RUN_DATE)
+
+
+def next_city_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most likely next city, from everyone's and their own city transitions."""
+    return predictions.next_city(_visits(spark, folder))
+
+
+def user_interest_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Users clustered by the tags they post and like (28 days) and where they are now."""
+    counts = interests.signal_counts(events(spark, folder), RUN_DATE, RUN_DATE, MONTH_DEPTH).where(
+        F.col("signal").isin("post", "like")
+    )
+    per_user = counts.groupBy("user_id", "tag").agg(F.sum("count").alias("count"))
+    current = geo.last_located_message(_located_messages(spark, folder)).select("user_id", "lat", "lon")
+    return predictions.interest_segments(per_user, current, predictions.top_tags(per_user, SEGMENT_TAGS), SEGMENTS)
+
+
 # --- estimates -----------------------------------------------------------------------
 
 
