@@ -36,7 +36,7 @@ def slots(prefix: str, k: int = 3) -> list[str]:
 
 def ranks_to_columns(
     ranked: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     signals: dict[str, str] | None = None,
     k: int = 3,
     signal_col: str = "signal",
@@ -58,7 +58,8 @@ def ranks_to_columns(
             for i, name in enumerate(slots(prefix, k), start=1):
                 hit = (F.col(signal_col) == F.lit(signal)) & (F.col("rank") == i)
                 aggs.append(F.max(F.when(hit, F.col(tag_col))).alias(name))
-    return ranked.groupBy(key).agg(*aggs)
+    keys = [key] if isinstance(key, str) else list(key)
+    return ranked.groupBy(*keys).agg(*aggs)
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -56,6 +56,9 @@ def post_tag_counts(events: DataFrame, first: str | dt.date, last: str | dt.date
         & F.col("message_from").isNotNull()
     )
     tags = explode_tags(posts, "date", F.col("message_from").alias("user_id"))
+    if lo == hi:
+        counts = tags.groupBy("user_id", "tag").count()
+        return counts.select(F.lit(lo).alias("run_date"), "user_id", "tag", "count", F.lit("post").alias("signal"))
     per_day = tags.groupBy("date", "user_id", "tag").count()
     until = F.least(F.date_add("date", depth - 1), F.lit(hi))
     fanned = per_day.select(
@@ -94,6 +97,9 @@ def reaction_tag_counts(
         "message_id", F.col("date").alias("message_date"), "tags"
     )
     matched = reactions.join(messages, "message_id")
+    if lo == hi:
+        tags = explode_tags(matched, "user_id", "signal")
+        return tags.groupBy("user_id", "signal", "tag").count().withColumn("run_date", F.lit(lo))
     begin = F.greatest("reaction_date", F.lit(lo))
     if as_of:
         begin = F.greatest(begin, "message_date")
@@ -129,9 +135,7 @@ def interests_from_counts(counts: DataFrame, signals: dict[str, str], k: int = 3
     a signal that has no slots (an unknown reaction type).
     """
     ranked = top_k(counts, ["run_date", "user_id", "signal"], k)
-    keyed = ranked.withColumn("key", F.struct("run_date", "user_id"))
-    wide = ranks_to_columns(keyed, "key", signals, k)
-    return wide.select(F.col("key.run_date").alias("run_date"), F.col("key.user_id").alias("user_id"), *wide.columns[1:])
+    return ranks_to_columns(ranked, ["run_date", "user_id"], signals, k)
 
 
 def post_interests(events: DataFrame, date: str | dt.date, depth: int, k: int = 3) -> DataFrame:
