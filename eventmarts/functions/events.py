@@ -16,6 +16,7 @@ __all__ = [
     "channel_subscriptions",
     "week_start",
     "month_start",
+    "row_fingerprint",
 ]
 
 
@@ -58,3 +59,25 @@ def week_start(column: str | Column = "date") -> Column:
 def month_start(column: str | Column = "date") -> Column:
     """The first day of a date's month."""
     return F.trunc(F.col(column) if isinstance(column, str) else column, "month")
+
+
+def row_fingerprint(df: DataFrame, columns: list[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes that together identify a row's content.
+
+    Spark's hashes skip NULL values, so a bit mask of which columns are NULL
+    is hashed too, and arrays are hashed through their JSON text, which keeps
+    NULL elements and order.  Adding ``0.0`` turns ``-0.0`` into ``0.0``, as
+    grouping does.  With 128 bits, two different rows collide with
+    probability about n^2 / 2^129, negligible for any real log.
+    """
+    mask = sum((F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(columns)), F.lit(0).cast("long"))
+    types = dict(df.dtypes)
+    def part(c: str) -> Column:
+        if types[c].startswith("array"):
+            return F.to_json(F.col(c))
+        if types[c] in ("double", "float"):
+            return F.col(c) + F.lit(0.0)
+        return F.col(c)
+
+    parts = [part(c) for c in columns]
+    return F.xxhash64(F.lit("row-a"), mask, *parts), F.xxhash64(F.lit("row-b"), mask, *parts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmarts import schemas
-from eventmarts.functions.events import acting_user
+from eventmarts.functions.events import acting_user, row_fingerprint
 from eventmarts.sources.lake import as_date
 
 VALID_REACTIONS = ("like", "dislike")
@@ -49,25 +49,41 @@ def event_quality_report(events: DataFrame) -> DataFrame:
     """Per day and event type: rows, repeated rows, missing coordinates and actors,
     odd reaction types and reactions to unknown messages.
 
-    Repeats are counted by grouping identical rows first; only the distinct
-    rows (with their multiplicity) go on to the per-day aggregate.
+    Repeats are found by grouping rows on a 128-bit fingerprint of their whole
+    content rather than on the content itself, so the shuffle moves a few
+    dozen bytes per row instead of every message body.  Identical rows share
+    all flags, so each distinct row is carried with its multiplicity.
     """
-    checked = _with_known_target(events).withColumn("actor", acting_user())
+    checked = _with_known_target(events)
+    h1, h2 = row_fingerprint(checked, schemas.FLAT_NAMES)
     flags = checked.select(
         "date",
         "event_type",
-        *[c for c in schemas.FLAT_NAMES if c not in ("date", "event_type")],
-        "actor",
-        "known_target",
+        h1.alias("h1"),
+        h2.alias("h2"),
+        (F.col("lat").isNull() | F.col("lon").isNull()).alias("no_coords"),
+        acting_user().isNull().alias("no_actor"),
+        _odd_reaction().alias("odd"),
+        _dangling().alias("dangling"),
+    )
+    grouped = flags.groupBy("date", "event_type", "h1", "h2").agg(
+        F.count("*").alias("n"),
+        F.max("no_coords").alias("no_coords"),
+        F.max("no_actor").alias("no_actor"),
+        F.max("odd").alias("odd"),
+        F.max("dangling").alias("dangling"),
     )
-    grouped = flags.groupBy(*flags.columns).agg(F.count("*").alias("n"))
+
+    def rows_where(flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), F.col("n")).otherwise(0)).cast("bigint")
+
     return grouped.groupBy("date", "event_type").agg(
         F.sum("n").cast("bigint").alias("rows"),
         (F.sum("n") - F.count("*")).cast("bigint").alias("duplicate_rows"),
-        F.sum(F.when(F.col("lat").isNull() | F.col("lon").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_coordinates"),
-        F.sum(F.when(F.col("actor").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("missing_actor"),
-        F.sum(F.when(_odd_reaction(), F.col("n")).otherwise(0)).cast("bigint").alias("odd_reaction_type"),
-        F.sum(F.when(_dangling(), F.col("n")).otherwise(0)).cast("bigint").alias("dangling_reactions"),
+        rows_where("no_coords").alias("null_coordinates"),
+        rows_where("no_actor").alias("missing_actor"),
+        rows_where("odd").alias("odd_reaction_type"),
+        rows_where("dangling").alias("dangling_reactions"),
     )
 
 
