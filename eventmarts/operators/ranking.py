@@ -71,3 +71,35 @@ def group_mode(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     """
     aggs = [F.expr(f"mode() WITHIN GROUP (ORDER BY `{c}` DESC)").alias(c) for c in columns]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def rank_large_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    partitions: int | None = None,
+) -> DataFrame:
+    """``row_number`` within each group, even for groups too large for one task.
+
+    A plain window sorts each whole group in one task.  Here the rows are
+    range-partitioned on ``(keys, order)``, which splits a large group across
+    many partitions; each partition numbers its own slice of a group, and the
+    slice sizes, prefix-summed per group over the partition ids (one small row
+    per slice), turn local numbers into ranks.  ``order`` must make the
+    ordering total within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_slice", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    )
+    sizes = ranged.groupBy(*keys, "_slice").agg(F.count("*").alias("_n"))
+    before = F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    offsets = sizes.select(*keys, "_slice", before.alias("_before"))
+    ranked = local.join(offsets, [*keys, "_slice"])
+    return ranked.withColumn("rank", (F.col("_before") + F.col("_local")).cast("int")).drop("_slice", "_local", "_before")

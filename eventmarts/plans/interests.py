@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmarts.functions.events import explode_tags
-from eventmarts.operators.ranking import rank_tags, ranks_to_columns, slots, top_k
+from eventmarts.operators.ranking import rank_large_groups, ranks_to_columns, slots, top_k
 from eventmarts.sources.lake import as_date, scan_history
 
 SIGNALS = {"post": "post", "like": "like", "dislike": "dislike"}
@@ -122,9 +122,13 @@ def signal_counts(
 
 
 def user_tag_signal_counts(events: DataFrame, date: str | dt.date, depth: int) -> DataFrame:
-    """Every ``(user_id, signal, tag)`` count for posts, likes and dislikes, with its rank."""
+    """Every ``(user_id, signal, tag)`` count for posts, likes and dislikes, with its rank.
+
+    Ranks cover all of a user's tags, not just the top few, so a very active
+    account's groups are ranked in slices across tasks.
+    """
     counts = signal_counts(events, date, date, depth).where(F.col("signal").isin(list(SIGNALS)))
-    ranked = rank_tags(counts, ["user_id", "signal"])
+    ranked = rank_large_groups(counts, ["user_id", "signal"], [F.col("count").desc(), F.col("tag").desc()])
     return ranked.select("user_id", "signal", "tag", "count", F.col("rank").cast("int").alias("rank"))
 
 

@@ -229,3 +229,19 @@ def test_mutual_contacts_match_brute_force(spark, heavy_degree):
     df = spark.createDataFrame(edges, "u long, v long")
     got = {tuple(r) for r in mutual_contacts(df, 3, heavy_degree).collect()}
     assert got == want
+
+
+def test_rank_large_groups_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from eventmarts.operators.ranking import rank_large_groups
+
+    rnd = random.Random(9)
+    rows = [(1, f"t{i}", rnd.randint(1, 50)) for i in range(3000)]  # one heavy group
+    rows += [(u, f"t{i}", rnd.randint(1, 5)) for u in range(2, 40) for i in range(rnd.randint(1, 20))]
+    df = spark.createDataFrame(rows, "user_id long, tag string, count long")
+    order = [F.col("count").desc(), F.col("tag").desc()]
+    got = {(r.user_id, r.tag): r.rank for r in rank_large_groups(df, ["user_id"], order, partitions=16).collect()}
+    want_df = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+    want = {(r.user_id, r.tag): r.rank for r in want_df.collect()}
+    assert got == want
