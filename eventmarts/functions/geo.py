@@ -37,20 +37,20 @@ def haversine_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon
 def city_table(cities: DataFrame) -> dict[str, np.ndarray]:
     """The city table as arrays sorted by ``city_id``, for labelling inside tasks.
 
-    The table is checked to hold at most ``MAX_CITIES`` rows before it is
-    fetched; it then travels with the task code, so events are labelled where
-    they lie, with no join and no shuffle.
+    At most ``MAX_CITIES + 1`` rows are ever fetched, and more than
+    ``MAX_CITIES`` is an error; the table then travels with the task code,
+    so events are labelled where they lie, with no join and no shuffle.
     """
-    n = cities.count()
-    if n > MAX_CITIES:
-        raise ValueError(f"city table has {n} rows, more than the {MAX_CITIES} carried to every task")
     tz = F.col("timezone") if "timezone" in cities.columns else F.lit(None).cast("string")
     rows = (
         cities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .select(F.col("city_id").cast("bigint"), "city", F.col("lat").cast("double"), F.col("lon").cast("double"), tz.alias("timezone"))
-        .orderBy("city_id")
+        .limit(MAX_CITIES + 1)
         .collect()
     )
+    if len(rows) > MAX_CITIES:
+        raise ValueError(f"city table has more than the {MAX_CITIES} rows carried to every task")
+    rows.sort(key=lambda r: r["city_id"])
     return {
         "city_id": np.array([r["city_id"] for r in rows], dtype=np.int64),
         "city": np.array([r["city"] for r in rows], dtype=object),

@@ -372,7 +372,12 @@ def group_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_enriched(spark: SparkSession, folder: str, root: str) -> None:
-    enriched = geo.enrich_with_city(flat(events(spark, folder)), cities(spark, folder))
+    base = flat(events(spark, folder))
+    cores = spark.sparkContext.defaultParallelism
+    if base.rdd.getNumPartitions() < cores:
+        # Too few input splits to keep every core busy in the Python step.
+        base = base.repartition(cores, "date")
+    enriched = geo.enrich_with_city(base, cities(spark, folder))
     sinks.write_partitioned(enriched, root, ["date"])
     sinks.mark_complete(spark, root)
 

@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
 
 LAKE_ROOT_KEY = "spark.eventmarts.lake.root"
 
+# Version of the stored layout (marts, stream checkpoints, markers); a new
+# layout starts from a fresh lake folder instead of reading incompatible state.
+LAYOUT_VERSION = "v1"
+
 
 def build_session(master: str | None = None, app_name: str = "eventmarts", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
@@ -57,7 +61,7 @@ def lake_root(spark: SparkSession, source: str) -> str:
     ``spark.eventmarts.lake.root`` names it; otherwise it lies under the
     checkpoint folder, one sub-folder per source so that sources never mix.
     """
-    base = spark.conf.get(LAKE_ROOT_KEY, None) or os.path.join(checkpoint_dir(spark), "eventmarts-lake")
+    base = spark.conf.get(LAKE_ROOT_KEY, None) or os.path.join(checkpoint_dir(spark), f"eventmarts-lake-{LAYOUT_VERSION}")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(base, f"{os.path.basename(os.path.normpath(source))}-{tag}")
 
