@@ -110,7 +110,7 @@ def like_graph(events: DataFrame, date: str | dt.date) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_rounds: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
@@ -120,7 +120,8 @@ def pagerank(
     round joins ranks with the normalized out-edges and sums the
     contributions per target; the dangling mass and the node count enter as
     scalar subqueries.  Rounds stop when the total absolute change falls below
-    ``tol``.
+    ``tol``; the distance to the fixed point is then at most
+    ``tol * damping / (1 - damping)`` in total.
     """
     edges = materialize(edges, "pagerank-edges")
     nodes = materialize(
