@@ -41,26 +41,32 @@ NEARBY_KM = 1.0
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated event log of ``folder`` in flat form."""
     return lake.read_events(spark, lake.table_path(folder, lake.FEED_EVENTS))
 
 
 def verified(spark: SparkSession, folder: str) -> DataFrame:
+    """The verified-tag reference table."""
     return lake.read_table(spark, folder, lake.TAGS_VERIFIED)
 
 
 def cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The city table used to place events."""
     return lake.read_table(spark, folder, lake.CITIES)
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One day's raw backend feed: ``event_type`` (the feed) and ``line`` (JSON)."""
     return lake.read_table(spark, folder, lake.RAW_EVENT_LINES)
 
 
 def mart_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Folder of mart ``name`` in the lake of ``folder``."""
     return os.path.join(lake_root(spark, folder), "marts", name)
 
 
 def flat(df: DataFrame) -> DataFrame:
+    """The flat event columns, in their standard order."""
     return df.select(*schemas.FLAT_NAMES)
 
 
@@ -257,10 +263,12 @@ def mutual_contact_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_root(spark: SparkSession, folder: str) -> str:
+    """Folder of the curated log kept by the ingest jobs."""
     return os.path.join(lake_root(spark, folder), "events")
 
 
 def rejects_root(spark: SparkSession, folder: str) -> str:
+    """Folder of quarantined raw lines."""
     return os.path.join(lake_root(spark, folder), "rejects")
 
 
@@ -316,55 +324,68 @@ def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct acting users and rows of each event type."""
     return activity.daily_active_users(events(spark, folder))
 
 
 def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and day: messages, reactions, subscriptions and tags used."""
     return activity.user_daily_activity(events(spark, folder))
 
 
 def top_active_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the 20 most active users and their share of the day's attributed rows."""
     return activity.top_active_users_daily(events(spark, folder), 20)
 
 
 def dormant_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users active before the 28 days ending on the run date but not in them, with their status."""
     return activity.dormant_users(events(spark, folder), lake.read_table(spark, folder, lake.USERS), RUN_DATE, MONTH_DEPTH)
 
 
 def user_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: first and last activity, active days and rows over the whole log."""
     return activity.user_first_last_seen(events(spark, folder))
 
 
 def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each later week."""
     return activity.weekly_retention_cohorts(events(spark, folder))
 
 
 def message_reaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored message: likes, dislikes, other reactions, reactors and first reaction time."""
     return activity.message_reaction_summary(events(spark, folder))
 
 
 def top_liked_messages_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day, the ten messages first stored that day with the most likes."""
     return activity.top_liked_messages_daily(events(spark, folder), 10)
 
 
 def channel_subscriber_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel up to the run date: distinct subscribers, subscription rows and posts."""
     return channels.channel_subscriber_counts(events(spark, folder), lake.read_table(spark, folder, lake.CHANNELS), RUN_DATE)
 
 
 def channel_subscription_growth_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: first-time subscribers and the running distinct total."""
     return channels.channel_subscription_growth_daily(events(spark, folder))
 
 
 def channel_engagement_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and week: posts, tagged posts, and the likes and dislikes they received."""
     return channels.channel_engagement_weekly(events(spark, folder))
 
 
 def channel_admin_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel administrator: posts to their channel in the 28 days ending on the run date."""
     admins = lake.read_table(spark, folder, lake.CHANNEL_ADMINS)
     return channels.channel_admin_activity(events(spark, folder), admins, RUN_DATE, MONTH_DEPTH)
 
 
 def group_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group chat and week: messages and distinct authors."""
     return channels.group_activity_weekly(events(spark, folder))
 
 
@@ -414,30 +435,37 @@ def events_city_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_local_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Located events with acting user, city and local wall-clock time."""
     return geo.events_local_time(_located_events(spark, folder, None))
 
 
 def local_hour_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per city, local hour of day and event type."""
     return geo.local_hour_activity(_located_events(spark, folder, None))
 
 
 def city_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and city: distinct acting users and located rows."""
     return geo.city_daily_active_users(_located_events(spark, folder, None))
 
 
 def current_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's current city: that of their last located message."""
     return geo.current_city(_located_messages(spark, folder))
 
 
 def city_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's city visits up to the run date, with their length in days."""
     return geo.city_stays(_located_messages(spark, folder))
 
 
 def home_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's home city: the latest visit longer than 27 days."""
     return geo.home_city(_visits(spark, folder), HOME_MIN_DAYS)
 
 
 def travel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's number of visits and visited cities in time order."""
     return geo.travel_history(_visits(spark, folder))
 
 
@@ -449,6 +477,7 @@ def user_geo_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """When and in which city each user first appears in the located history."""
     return geo.registrations(_located_events(spark, folder)).select("user_id", "reg_ts", "zone_id", "city")
 
 
@@ -460,14 +489,17 @@ def zone_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leading_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading city by messages, likes, subscriptions and registrations."""
     return geo.leading_cities(_located_events(spark, folder))
 
 
 def user_last_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's latest known position and city, the input of proximity matching."""
     return geo.user_last_position(_located_messages(spark, folder))
 
 
 def nearby_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users whose latest positions are at most 1 km apart."""
     return geo.nearby_user_pairs(_located_messages(spark, folder), NEARBY_KM)
 
 
@@ -481,20 +513,24 @@ def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_reach_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and city: subscribers who currently live there."""
     return geo.channel_reach_by_city(events(spark, folder), _located_messages(spark, folder), RUN_DATE)
 
 
 def home_city_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Per home city: residents and how many of them are elsewhere now."""
     located = _located_messages(spark, folder)
     return geo.home_city_population(city_visits(located), located, HOME_MIN_DAYS)
 
 
 def visitor_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and month: messages written by residents and by visitors."""
     located = _located_messages(spark, folder)
     return geo.visitor_share_by_city(located, city_visits(located), HOME_MIN_DAYS)
 
 
 def city_transition_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive visits per ordered pair of cities, and the users making them."""
     return geo.city_transition_flows(_visits(spark, folder))
 
 
@@ -528,18 +564,22 @@ def user_interest_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_tag_candidates_d84(spark: SparkSession, folder: str) -> DataFrame:
+    """84-day verification candidates with estimated distinct-author counts."""
     return sketches.approx_tag_candidates(events(spark, folder), verified(spark, folder), RUN_DATE, LONG_DEPTH, LONG_THRESHOLD)
 
 
 def approx_trending_tags_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the twenty most used tags."""
     return sketches.trending_tags_daily(events(spark, folder), 20)
 
 
 def approx_city_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active users per day and city."""
     return sketches.approx_city_daily_active_users(_located_events(spark, folder, None))
 
 
 def approx_messages_per_user_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current city: approximate median, 90th and 99th percentile of messages per user."""
     return sketches.messages_per_user_quantiles(events(spark, folder), _located_messages(spark, folder), RUN_DATE)
 
 
