@@ -234,6 +234,25 @@ def connection_interests_d7(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def connection_interests_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The depth-7 connection-interests mart for every date of May 2022, from the stored user-interests mart.
+
+    The user-interests backfill is stored first; the connection mart of all
+    dates is then computed in one pass and written one partition per date.
+    """
+    profiles = backfill_user_interests(spark, folder)
+    root = mart_root(spark, folder, f"connection_interests_d{SHORT_DEPTH}")
+    days = [BACKFILL_FIRST + dt.timedelta(days=i) for i in range((BACKFILL_LAST - BACKFILL_FIRST).days + 1)]
+    result = connections.connection_interests_range(
+        events(spark, folder), profiles, verified(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, SHORT_DEPTH
+    )
+    sinks.write_partitioned(result, root, ["date"], days)
+    stored = sinks.read_back(spark, root)
+    return stored.where(F.col("date").between(F.lit(BACKFILL_FIRST), F.lit(BACKFILL_LAST))).select(
+        "user_id", "date", *connections.DIRECT_SLOTS, *connections.SUB_SLOTS
+    )
+
+
 def channel_verified_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Verified tag uses per channel in the last 7 days."""
     return channels.channel_verified_tag_counts(events(spark, folder), verified(spark, folder), RUN_DATE, SHORT_DEPTH)

@@ -119,3 +119,62 @@ def connection_interests(
     subs = subscription_interests(events, verified, date, depth, 3, per_channel, as_of)
     merged = contacts.join(subs, "user_id", "full_outer")
     return merged.select("user_id", F.lit(as_date(date)).alias("date"), *DIRECT_SLOTS, *SUB_SLOTS)
+
+
+def _fan_out(df: DataFrame, lo: dt.date, hi: dt.date, depth: int) -> DataFrame:
+    """Copy each row of day ``date`` to the run dates in ``[lo, hi]`` whose window holds it."""
+    start = F.greatest(F.col("date"), F.lit(lo))
+    end = F.least(F.date_add("date", depth - 1), F.lit(hi))
+    dates = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).otherwise(F.array().cast("array<date>"))
+    return df.select(F.explode(dates).alias("run_date"), *[c for c in df.columns if c != "date"])
+
+
+def connection_interests_range(
+    events: DataFrame,
+    profiles: DataFrame,
+    verified: DataFrame,
+    first: str | dt.date,
+    last: str | dt.date,
+    depth: int,
+    k: int = 3,
+) -> DataFrame:
+    """The connection-interests mart of every run date from ``first`` to ``last``, in one pass.
+
+    ``profiles`` is the user-interests mart holding those dates.  Each day's
+    distinct contact pairs and channel tag counts are copied to the run dates
+    whose window holds the day (``depth`` copies at most); a subscription
+    counts for run dates on or after its first day.  Every date then gets
+    exactly what ``connection_interests`` gives for it alone.
+    """
+    lo, hi = as_date(first), as_date(last)
+    if depth < 1:
+        raise ValueError(f"a window needs at least one day, got depth={depth}")
+    span_start = lo - dt.timedelta(days=depth - 1)
+    msgs = events.where((F.col("event_type") == "message") & F.col("date").between(F.lit(span_start), F.lit(hi)))
+    pm = private_messages(msgs).where(F.col("message_from") != F.col("message_to"))
+    pairs = pm.select("date", F.col("message_from").alias("user_id"), F.col("message_to").alias("contact_id")).unionByName(
+        pm.select("date", F.col("message_to").alias("user_id"), F.col("message_from").alias("contact_id"))
+    ).distinct()
+    edges = _fan_out(pairs, lo, hi, depth).distinct()
+    votes = profiles.select(F.col("date").alias("run_date"), F.col("user_id").alias("contact_id"), *VOTED_SLOTS)
+    contacts = group_mode(edges.join(votes, ["run_date", "contact_id"], "left"), ["run_date", "user_id"], VOTED_SLOTS).select(
+        "run_date", "user_id", *[F.col(s).alias(f"direct_{s}") for s in VOTED_SLOTS]
+    )
+
+    tags = explode_tags(channel_posts(msgs), "date", F.col("message_channel_to").alias("channel_id"))
+    per_day = tags.join(verified_tag_list(verified), "tag", "left_semi").groupBy("date", "channel_id", "tag").count()
+    counts = _fan_out(per_day, lo, hi, depth).groupBy("run_date", "channel_id", "tag").agg(F.sum("count").alias("count"))
+    first_sub = (
+        scan_history(events, "subscription", hi)
+        .where(F.col("user").isNotNull() & F.col("subscription_channel").isNotNull())
+        .groupBy(F.col("user").alias("user_id"), F.col("subscription_channel").alias("channel_id"))
+        .agg(F.min("date").alias("since"))
+    )
+    fanned = first_sub.join(counts, "channel_id").where(F.col("since") <= F.col("run_date"))
+    per_user = fanned.groupBy("run_date", "user_id", "tag").agg(F.sum("count").alias("count"))
+    ranked = top_k(per_user, ["run_date", "user_id"], k)
+    subscribed = ranks_to_columns(ranked, ["run_date", "user_id"], None, k).select(
+        "run_date", "user_id", *[F.col(f"tag_top_{i}").alias(f"sub_verified_tag_top_{i}") for i in range(1, k + 1)]
+    )
+    merged = contacts.join(subscribed, ["run_date", "user_id"], "full_outer")
+    return merged.select("user_id", F.col("run_date").alias("date"), *DIRECT_SLOTS, *SUB_SLOTS)

@@ -77,3 +77,15 @@ def test_backfill_sees_no_later_data(spark):
     by_user = {r.user_id: r for r in early.collect()}
     assert by_user[3].post_tag_top_1 == "dog"
     assert by_user[3].like_tag_top_1 is None and by_user[3].dislike_tag_top_1 is None
+
+
+def test_connection_range_equals_each_date_alone(spark):
+    ev, ver = example.events(spark), example.verified(spark)
+    profiles = interests.user_interests_range(ev, "2024-01-20", "2024-01-26", 7)
+    ranged = connections.connection_interests_range(ev, profiles, ver, "2024-01-20", "2024-01-26", 7).collect()
+    for day in ("2024-01-20", "2024-01-23", "2024-01-25", "2024-01-26"):
+        single_profiles = interests.user_interests(ev, day, 7)
+        alone = connections.connection_interests(ev, single_profiles, ver, day, 7).collect()
+        want = sorted(tuple(r) for r in alone)
+        got = sorted(tuple(r) for r in ranged if str(r.date) == day)
+        assert got == want, day
