@@ -183,6 +183,18 @@ def backfill_user_interests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def user_interests_d28_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The depth-28 user-interests mart for every date of May 2022, each as of its own date, in one pass."""
+    root = mart_root(spark, folder, f"user_interests_d{MONTH_DEPTH}")
+    days = [BACKFILL_FIRST + dt.timedelta(days=i) for i in range((BACKFILL_LAST - BACKFILL_FIRST).days + 1)]
+    result = interests.user_interests_range(events(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, MONTH_DEPTH)
+    sinks.write_partitioned(result, root, ["date"], days)
+    stored = sinks.read_back(spark, root)
+    return stored.where(F.col("date").between(F.lit(BACKFILL_FIRST), F.lit(BACKFILL_LAST))).select(
+        "user_id", "date", *interests.INTEREST_SLOTS
+    )
+
+
 def rebuild_user_interests_date(spark: SparkSession, folder: str, root: str, date: dt.date, depth: int) -> DataFrame:
     """Recompute one date of a stored user-interests mart, replacing only that date."""
     result = interests.user_interests(events(spark, folder), date, depth)
