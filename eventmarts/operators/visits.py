@@ -4,8 +4,9 @@ A visit is a maximal run of a user's consecutive messages (ordered by ``ts``,
 then ``message_id``) in one city; returning to a city starts a new visit.
 
 A window over each user's whole history would put one very active account
-into a single task.  Instead the history is cut into time buckets (a day by
-default): runs are found inside each ``(user, bucket)`` window, each bucket is
+into a single task.  Instead the history is cut into time buckets (an hour by
+default, so even an account with a large share of all messages spreads over
+many tasks per day): runs are found inside each ``(user, bucket)`` window, each bucket is
 reduced to its first and last city, and a window over those per-user bucket
 summaries (at most one row per bucket) decides which runs continue the visit
 of the previous bucket.  Visit numbers are then a prefix count of new visits,
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 
 from eventmarts.session import materialize as materialize_stage
 
+# Width of the time buckets; results do not depend on it, only task sizes do.
+BUCKET_UNIT = "hour"
 
-def located_runs(located: DataFrame, bucket_unit: str = "day") -> DataFrame:
+
+def located_runs(located: DataFrame, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
     """Runs of one city inside each ``(user_id, bucket)``.
 
     ``located`` holds ``user_id, ts, message_id, date, lat, lon, zone_id, city``.
@@ -64,7 +68,7 @@ def number_visits(runs: DataFrame) -> DataFrame:
     return numbered.withColumn("visit_no", (F.col("before") + F.col("run") - F.col("cont")).cast("bigint"))
 
 
-def city_visits(located: DataFrame, bucket_unit: str = "day", materialize: bool = True) -> DataFrame:
+def city_visits(located: DataFrame, bucket_unit: str = BUCKET_UNIT, materialize: bool = True) -> DataFrame:
     """One row per visit: ``user_id, visit_no, zone_id, city, first_ts, last_ts,
     first_date, last_date, length_days``.
 

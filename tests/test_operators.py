@@ -152,11 +152,12 @@ def test_city_visits_match_a_per_user_scan(spark):
         for r in city_visits(df).collect()
     )
     assert got == _brute_visits(rows)
-    hourly = sorted(
-        (r.user_id, r.visit_no, r.zone_id, r.first_ts, r.last_ts, r.length_days)
-        for r in city_visits(df, bucket_unit="hour").collect()
-    )
-    assert hourly == got
+    for unit in ("day", "week"):
+        other = sorted(
+            (r.user_id, r.visit_no, r.zone_id, r.first_ts, r.last_ts, r.length_days)
+            for r in city_visits(df, bucket_unit=unit).collect()
+        )
+        assert other == got, unit
 
 
 def test_connected_components_match_union_find(spark):
