@@ -234,8 +234,16 @@ def subscription_interests_per_channel(spark: SparkSession, folder: str) -> Data
 
 
 def connection_interests_d7(spark: SparkSession, folder: str) -> DataFrame:
-    """The depth-7 connection-interests mart, built from the stored user-interests mart."""
-    profiles = user_interests_d7(spark, folder)
+    """The depth-7 connection-interests mart, built from the stored user-interests mart.
+
+    The user-interests partition of the run date is read as stored (the daily
+    run writes it just before); it is built first only when it is missing.
+    """
+    ui_root = mart_root(spark, folder, f"user_interests_d{SHORT_DEPTH}")
+    if sinks.path_exists(spark, os.path.join(sinks.partition_path(ui_root, SHORT_RUN_DATE), "_SUCCESS")):
+        profiles = lake.scan_mart(spark, ui_root, SHORT_RUN_DATE)
+    else:
+        profiles = user_interests_d7(spark, folder)
     root = mart_root(spark, folder, f"connection_interests_d{SHORT_DEPTH}")
     result = connections.connection_interests(
         events(spark, folder), profiles, verified(spark, folder), SHORT_RUN_DATE, SHORT_DEPTH
