@@ -423,6 +423,11 @@ def channel_admin_activity(spark: SparkSession, folder: str) -> DataFrame:
     return channels.channel_admin_activity(events(spark, folder), admins, RUN_DATE, MONTH_DEPTH)
 
 
+def channel_tag_trends_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, week and verified tag: uses that week against the week before."""
+    return channels.channel_tag_trends_weekly(events(spark, folder), verified(spark, folder), RUN_DATE)
+
+
 def group_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Per group chat and week: messages and distinct authors."""
     return channels.group_activity_weekly(events(spark, folder))

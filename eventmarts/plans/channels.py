@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmarts.functions.events import explode_tags, week_start
 from eventmarts.plans.tags import verified_tag_list
-from eventmarts.sources.lake import in_window, scan_history, scan_window
+from eventmarts.sources.lake import as_date, in_window, scan_history, scan_window
 
 
 def subscription_pairs(events: DataFrame, date: str | dt.date | None = None) -> DataFrame:
@@ -114,3 +114,24 @@ def group_activity_weekly(events: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("message_group").alias("group_id"), week_start("date").alias("week")).agg(
         F.count("*").alias("messages"), F.count_distinct("message_from").alias("authors")
     )
+
+
+def channel_tag_trends_weekly(events: DataFrame, verified: DataFrame, date: str | dt.date) -> DataFrame:
+    """Per channel, Monday week and verified tag: uses that week and the week before.
+
+    Weekly counts are aggregated once; each is then also filed under the next
+    week as its previous-week figure, and one aggregate lines the two up, so
+    no self-join is needed.  Weeks run up to the week of ``date``.
+    """
+    posts = scan_history(events, "message", date).where(F.col("message_channel_to").isNotNull())
+    tags = explode_tags(posts, F.col("message_channel_to").alias("channel_id"), "date")
+    tags = tags.join(verified_tag_list(verified), "tag", "left_semi")
+    weekly = tags.groupBy("channel_id", week_start("date").alias("week"), "tag").agg(F.count("*").alias("uses"))
+    this = weekly.select("channel_id", "week", "tag", "uses", F.lit(0).cast("bigint").alias("prev_uses"))
+    prev = weekly.select(
+        "channel_id", F.date_add("week", 7).alias("week"), "tag", F.lit(0).cast("bigint").alias("uses"), F.col("uses").alias("prev_uses")
+    ).where(F.col("week") <= week_start(F.lit(as_date(date))))
+    both = this.unionByName(prev)
+    return both.groupBy("channel_id", "week", "tag").agg(
+        F.sum("uses").cast("bigint").alias("uses"), F.sum("prev_uses").cast("bigint").alias("prev_uses")
+    )
