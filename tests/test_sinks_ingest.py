@@ -93,3 +93,30 @@ def test_deduplicate_partition(spark, scratch):
     stored = read_events(spark, log)
     assert stored.where(F.col("date") == dt.date(2022, 5, 31)).count() == 2
     assert stored.where(F.col("date") == dt.date(2022, 5, 30)).count() == 2
+
+
+def test_snapshot_rerun_replaces_also_when_empty(spark, scratch):
+    df = spark.createDataFrame([("dog", 5)], "tag string, suggested_count long")
+    leaf = sinks.write_snapshot(df, scratch, "tag_candidates", 7, "2022-05-31")
+    other = sinks.write_snapshot(df, scratch, "tag_candidates", 7, "2022-05-30")
+    assert spark.read.parquet(leaf).count() == 1
+    sinks.write_snapshot(df.limit(0), scratch, "tag_candidates", 7, "2022-05-31")
+    assert spark.read.parquet(leaf).count() == 0
+    assert spark.read.parquet(other).count() == 1
+
+
+def test_reference_snapshots_keep_other_history_dates(spark, scratch):
+    from compare import data_dir
+
+    from eventmarts.sources import reference
+
+    folder = data_dir("sf0.001")
+    first = reference.snapshot_tables(spark, folder, ["users", "tags_verified"], scratch, "2022-05-30")
+    again = reference.snapshot_tables(spark, folder, ["users", "tags_verified"], scratch, "2022-05-31")
+    twice = reference.snapshot_tables(spark, folder, ["users", "tags_verified"], scratch, "2022-05-31")
+    assert sorted(r.row_count for r in again.collect()) == sorted(r.row_count for r in twice.collect())
+    history = spark.read.parquet(os.path.join(scratch, "users", "history"))
+    counts = {r.date: r["count"] for r in history.groupBy("date").count().collect()}
+    users = spark.read.parquet(os.path.join(folder, "users.parquet")).count()
+    assert counts == {dt.date(2022, 5, 30): users, dt.date(2022, 5, 31): users}
+    assert {r.row_count for r in first.collect() if r.table_name == "users"} == {users}
