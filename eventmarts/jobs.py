@@ -436,26 +436,31 @@ def group_activity_weekly(spark: SparkSession, folder: str) -> DataFrame:
 # --- geo ----------------------------------------------------------------------------------
 
 
-def _write_enriched(spark: SparkSession, folder: str, root: str) -> None:
+def _write_enriched(spark: SparkSession, folder: str, root: str, days: list[dt.date] | None = None) -> None:
     base = flat(events(spark, folder))
+    if days is not None:
+        base = base.where(F.col("date").isin(days))
     cores = spark.sparkContext.defaultParallelism
     if base.rdd.getNumPartitions() < cores:
         # Too few input splits to keep every core busy in the Python step.
         base = base.repartition(cores, "date")
     enriched = geo.enrich_with_city(base, cities(spark, folder))
     sinks.write_partitioned(enriched, root, ["date"])
-    sinks.mark_complete(spark, root)
 
 
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     """The city-enriched event table, labelled once and reused by every geo mart.
 
-    Nearest cities are computed the first time; later geo jobs read the stored
-    table, pruned to the dates and columns they need.
+    Days of the log that the stored table lacks (all of them the first time,
+    new days later on) are labelled and added; days already stored are read
+    as they are, pruned to the dates and columns each mart needs.
     """
     root = mart_root(spark, folder, "events_city")
-    if not sinks.is_complete(spark, root):
-        _write_enriched(spark, folder, root)
+    stored = {lake.as_date(d) for d in sinks.list_partitions(spark, root)}
+    days = [r["date"] for r in events(spark, folder).select("date").distinct().collect()]
+    missing = sorted(d for d in days if d not in stored)
+    if missing:
+        _write_enriched(spark, folder, root, None if not stored else missing)
     return sinks.read_back(spark, root)
 
 
