@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventmarts.sources.lake import as_date
 
