@@ -10,16 +10,37 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the marts at any scale: adaptive execution re-plans joins
-# and coalesces or splits shuffle partitions from runtime sizes, and the session
-# runs in UTC so dates of timestamps never move.
+# (broadcasting sides that turn out small), coalesces small shuffle partitions
+# and splits skewed ones, and the session runs in UTC so dates of timestamps
+# never move.  Shuffles start with many partitions and are coalesced towards
+# the advisory size, so a partition fits in executor memory at any data size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+
+def cluster_conf(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
+    """Settings sized for a cluster and an input volume.
+
+    Input splits of 512 MiB keep the task count of a 100 TB scan near
+    200,000; the initial shuffle partition count gives every core several
+    tasks and at most about 1 GiB per partition before adaptive coalescing.
+    """
+    cores = max(1, executors * cores_per_executor)
+    per_gib = max(1, input_bytes // (1 << 30))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
+        "spark.sql.shuffle.partitions": str(max(cores * 3, per_gib)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(cores * 3, per_gib)),
+    }
+
+
 LAKE_ROOT_KEY = "spark.eventmarts.lake.root"
 
 # Version of the stored layout (marts, stream checkpoints, markers); a new
