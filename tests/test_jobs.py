@@ -34,3 +34,24 @@ def test_enriched_table_labels_new_days_only(spark, scratch):
         assert labelled == 0
     finally:
         spark.conf.unset("spark.eventmarts.lake.root")
+
+
+def test_partitioned_log_gives_the_same_marts_and_prunes_days(spark, scratch):
+    from eventmarts.plans import interests, tags
+    from eventmarts.sources import ingest
+    from eventmarts.sources.lake import read_events, scan_window
+
+    src = data_dir("sf0.001")
+    flat_events = jobs.events(spark, src)
+    lake_log = os.path.join(scratch, "events")
+    ingest.write_days(flat_events, lake_log)
+    parted = read_events(spark, lake_log)
+    ver = jobs.verified(spark, src)
+    for build in (
+        lambda ev: tags.tag_candidates(ev, ver, jobs.RUN_DATE, 84, 3),
+        lambda ev: interests.user_interests(ev, jobs.SHORT_RUN_DATE, 7),
+    ):
+        assert sorted(map(tuple, build(parted).collect())) == sorted(map(tuple, build(flat_events).collect()))
+    plan = scan_window(parted, jobs.RUN_DATE, 7, "message")._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert "date" in filters and "event_type" in filters
