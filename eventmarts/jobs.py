@@ -107,6 +107,16 @@ def tag_candidates_d84(spark: SparkSession, folder: str) -> DataFrame:
     return _tag_candidates(spark, folder, LONG_DEPTH, LONG_THRESHOLD)
 
 
+SCALED_SHARE = 0.05
+
+
+def tag_candidates_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """7-day candidates used by at least 5% of the window's active authors; kept as the day's snapshot."""
+    result = tags.tag_candidates_scaled(events(spark, folder), verified(spark, folder), RUN_DATE, SHORT_DEPTH, SCALED_SHARE)
+    leaf = sinks.write_snapshot(result, mart_root(spark, folder, "tag_candidates"), "tag_candidates_scaled", SHORT_DEPTH, RUN_DATE)
+    return sinks.read_back(spark, leaf).select("tag", "suggested_count", "threshold")
+
+
 def tag_candidate_history(spark: SparkSession, folder: str) -> DataFrame:
     """The 7-day candidates for every day of May 2022, one snapshot per date."""
     result = tags.tag_candidate_history(

@@ -114,3 +114,28 @@ def verified_tag_usage_share(events: DataFrame, verified: DataFrame) -> DataFram
         F.count_if(F.col("verified").isNotNull()).alias("verified_uses"),
     )
     return out.withColumn("verified_share", F.col("verified_uses") / F.col("tag_uses"))
+
+
+def tag_candidates_scaled(
+    events: DataFrame,
+    verified: DataFrame,
+    date: str | dt.date,
+    depth: int,
+    share: float,
+) -> DataFrame:
+    """Unverified tags used by at least ``share`` of the window's active authors.
+
+    The threshold is ``ceil(share * authors)``, at least 1, where ``authors``
+    counts distinct non-NULL authors of messages in the window.  It is a
+    scalar subquery inside the plan, so the same job works on a sample of the
+    log and on all of it.  Returns ``tag, suggested_count, threshold``.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie in (0, 1]")
+    messages = scan_window(events, date, depth, "message")
+    authors = messages.where(F.col("message_from").isNotNull()).agg(F.count_distinct("message_from").alias("n"))
+    threshold = F.greatest(F.lit(1), F.ceil(F.lit(share) * authors.scalar())).cast("bigint")
+    pairs = tag_author_pairs(messages).join(verified_tag_list(verified), "tag", "left_anti")
+    counts = pairs.groupBy("tag").agg(F.count_distinct("user_id").alias("suggested_count"))
+    scored = counts.withColumn("threshold", threshold)
+    return scored.where(F.col("suggested_count") >= F.col("threshold"))
