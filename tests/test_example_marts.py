@@ -89,3 +89,11 @@ def test_connection_range_equals_each_date_alone(spark):
         want = sorted(tuple(r) for r in alone)
         got = sorted(tuple(r) for r in ranged if str(r.date) == day)
         assert got == want, day
+
+
+def test_scaled_threshold_follows_active_authors(spark):
+    ev, ver = example.events(spark), example.verified(spark)
+    half = tags.tag_candidates_scaled(ev, ver, example.RUN_DATE, 7, 0.5).collect()
+    assert {(r.tag, r.suggested_count, r.threshold) for r in half} == {("dog", 2, 1), ("elk", 1, 1)}
+    whole = tags.tag_candidates_scaled(ev, ver, example.RUN_DATE, 7, 1.0).collect()
+    assert {(r.tag, r.suggested_count, r.threshold) for r in whole} == {("dog", 2, 2)}
