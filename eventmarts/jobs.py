@@ -463,11 +463,18 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
     Days of the log that the stored table lacks (all of them the first time,
     new days later on) are labelled and added; days already stored are read
-    as they are, pruned to the dates and columns each mart needs.
+    as they are, pruned to the dates and columns each mart needs.  A log
+    partitioned by date is compared by listing its date folders; a flat one
+    by the distinct dates of its ``date`` column.
     """
     root = mart_root(spark, folder, "events_city")
     stored = {lake.as_date(d) for d in sinks.list_partitions(spark, root)}
-    days = [r["date"] for r in events(spark, folder).select("date").distinct().collect()]
+    source = lake.table_path(folder, lake.FEED_EVENTS)
+    listed = sinks.list_partitions(spark, source)
+    if listed:
+        days = [lake.as_date(d) for d in listed]
+    else:
+        days = [r["date"] for r in events(spark, folder).select("date").distinct().collect()]
     missing = sorted(d for d in days if d not in stored)
     if missing:
         _write_enriched(spark, folder, root, None if not stored else missing)

@@ -55,3 +55,20 @@ def test_partitioned_log_gives_the_same_marts_and_prunes_days(spark, scratch):
     plan = scan_window(parted, jobs.RUN_DATE, 7, "message")._jdf.queryExecution().executedPlan().toString()
     filters = plan.split("PartitionFilters: ")[1].split("]")[0]
     assert "date" in filters and "event_type" in filters
+
+
+def test_enriched_table_over_a_partitioned_log(spark, scratch):
+    from eventmarts.sources import ingest
+
+    src = data_dir("sf0.001")
+    folder = os.path.join(scratch, "tables")
+    spark.conf.set("spark.eventmarts.lake.root", os.path.join(scratch, "lake"))
+    try:
+        log = jobs.events(spark, src)
+        ingest.write_days(log.where(F.col("date") < dt.date(2022, 5, 1)), os.path.join(folder, "feed_events.parquet"))
+        spark.read.parquet(os.path.join(src, "cities.parquet")).write.parquet(os.path.join(folder, "cities.parquet"))
+        assert jobs.enriched_events(spark, folder).count() == log.where(F.col("date") < dt.date(2022, 5, 1)).count()
+        ingest.write_days(log.where(F.col("date") >= dt.date(2022, 5, 1)), os.path.join(folder, "feed_events.parquet"))
+        assert jobs.enriched_events(spark, folder).count() == log.count()
+    finally:
+        spark.conf.unset("spark.eventmarts.lake.root")
