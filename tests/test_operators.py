@@ -246,3 +246,16 @@ def test_rank_large_groups_matches_a_window(spark):
     want_df = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     want = {(r.user_id, r.tag): r.rank for r in want_df.collect()}
     assert got == want
+
+
+def test_city_table_over_the_limit_is_refused(spark, monkeypatch):
+    from eventmarts.functions import geo as geo_functions
+
+    monkeypatch.setattr(geo_functions, "MAX_CITIES", 2)
+    cities = spark.createDataFrame(
+        [(i, f"c{i}", float(i), float(i), None) for i in range(1, 4)],
+        "city_id long, city string, lat double, lon double, timezone string",
+    )
+    pts = spark.createDataFrame([(0, 1.0, 1.0)], "id int, lat double, lon double")
+    with pytest.raises(ValueError):
+        geo_functions.nearest_city(pts, cities)
