@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmarts.llm import decontamination, near_duplicates, pieces, quality, repeated_lines
+from eventmarts.llm import (
+    backoff,
+    decontamination,
+    fingerprints,
+    licences,
+    near_duplicates,
+    pieces,
+    quality,
+    repeated_lines,
+    toxicity,
+    url_rules,
+)
+from eventmarts.session import materialize
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +68,72 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``text`` without lines that recur in other documents, and ``n_dropped`` lines."""
     return repeated_lines.drop_repeated_lines(_documents(spark, folder))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and statements in each document; see ``licences.scan_licences``."""
+    return licences.scan_licences(_documents(spark, folder))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of each page by ``URL_RULES``."""
+    rules = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES.items()))
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.range(1).select(F.inline(rules)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of each document.
+
+    A quarter of the documents, chosen by a checksum of their ids, is held out:
+    their labels are not learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
+    )
+
+
+def paragraph_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    In the edited copy, the second half of the characters gives way to the
+    beginning of the next document in descending order of ``doc_id`` (the first
+    follows the last).  ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
+    ``edited_fingerprint``, and ``near_edited`` and ``near_next``, the likeness to
+    the edited copy and to the next document.
+    """
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half)
+    )
+    texts = fingerprints.with_next(_documents(spark, folder)).select(
+        "doc_id",
+        F.explode(F.array(F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), edited.alias("text")))).alias("t"),
+        "next_id",
+    ).select("doc_id", "next_id", "t.*", F.char_length("t.text").cast("long").alias("n_chars"), F.sha2("t.text", 256).alias("sha256"))
+    keys = ["doc_id", "next_id", "edited", "n_chars", "sha256"]
+    found = materialize(fingerprints.fingerprints(texts, keys), "fingerprints")
+    own = found.where("not edited").select("doc_id", "next_id", "n_chars", "fingerprint")
+    changed = found.where("edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("fingerprint").alias("other"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
+    return own.join(changed, "doc_id").join(following, "next_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
+    )
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score`` by the corpus's own three-word sequences."""
+    return backoff.backoff_scores(_documents(spark, folder))

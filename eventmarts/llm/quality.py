@@ -47,7 +47,8 @@ def vote(words: Words, function_words: np.ndarray) -> np.ndarray:
     size = np.diff(offsets)
     upper = _per_text((data >= 65) & (data <= 90), offsets)
     lower = _per_text(((data >= 97) & (data <= 122)) | (data >= 128), offsets)
-    symbols = _per_text(np.isin(data, [*b"!#$%&*+<=>@[\\]^_`{|}~"]), offsets)
+    is_symbol = np.isin(data, [*b"!#$%&*+<=>@[\\]^_`{|}~"])
+    symbols = _per_text(is_symbol, offsets)
     again = np.zeros(len(words.key), bool)
     again[1:] = (words.key[1:] == words.key[:-1]) & (words.row[1:] == words.row[:-1])
     repeats = _share(np.bincount(words.row, weights=again, minlength=rows), n)
@@ -57,18 +58,28 @@ def vote(words: Words, function_words: np.ndarray) -> np.ndarray:
     distinct = counted(words.row[1:], mix(pairs) >> np.uint64(33), rows)
     variety = _share(np.diff(distinct.starts), n - 1)
     length = _share(np.bincount(words.row, weights=words.end - words.start, minlength=rows), n)
+    odd = np.concatenate(([0], np.cumsum(is_symbol)))
+    between = words.row[1:] == words.row[:-1]
+    marked = _share(
+        np.bincount(words.row[1:], weights=between & (odd[words.start[1:]] > odd[words.end[:-1]]), minlength=rows), n
+    )
+    wide = np.bincount(words.row[1:], weights=between & (words.start[1:] - words.end[:-1] > 2), minlength=rows)
+    plain = 1 - _share(wide, n)
 
-    def judge(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
-        return np.where(n == 0, BAD, np.where(bad, BAD, np.where(good, GOOD, NONE)))
+    def judge(bad: np.ndarray, good: np.ndarray | bool = False) -> np.ndarray:
+        return np.where((n == 0) | bad, BAD, np.where(good, GOOD, NONE))
 
+    # A labeller that looks for one defect says nothing where it finds none.
     return np.stack(
         [
-            judge(repeats > 0.15, repeats < 0.02),
-            judge(_share(symbols, size) > 0.04, _share(symbols, size) < 0.01),
-            judge(_share(upper, upper + lower) > 0.3, _share(upper, upper + lower) < 0.1),
+            judge(repeats > 0.15),
+            judge((variety < 0.6) & (n >= 20)),
+            judge(_share(symbols, size) > 0.03),
+            judge(marked > 0.15),
+            judge(plain < 0.8, plain > 0.95),
+            judge(_share(upper, upper + lower) > 0.3),
             judge((function < 0.03) & (n >= 20), function > 0.12),
-            judge((variety < 0.5) & (n >= 20), (variety > 0.8) & (n >= 20)),
-            judge(length > 14, (length > 3) & (length < 10)),
+            judge(length > 14),
         ],
         axis=1,
     ).astype(np.int32)
@@ -97,11 +108,12 @@ def style(words: Words) -> Sparse:
 def estimate_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Probability that each vote pattern is a good text, and each labeller's accuracy.
 
-    Dawid and Skene's expectation-maximisation, started from the majority of
-    the votes.  Labellers are taken to err independently given the class.
+    Dawid and Skene's expectation-maximisation, started from texts being good
+    unless two labellers object.  Labellers are taken to err independently
+    given the class.
     """
     votes = patterns[:, :, None] == np.arange(3)
-    good = np.clip(0.5 + 0.45 * np.sign((patterns - 1).sum(axis=1)), 0.05, 0.95)
+    good = np.clip(0.95 - 0.45 * (patterns == BAD).sum(axis=1), 0.05, 0.95)
     for _ in range(rounds):
         weight = np.stack([1 - good, good]) * counts
         table = (np.einsum("cp,plv->clv", weight, votes) + 0.1) / (weight.sum(axis=1)[:, None, None] + 0.3)
