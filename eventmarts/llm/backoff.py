@@ -32,7 +32,7 @@ def _ngrams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray],
     row, key = np.concatenate(rows), np.concatenate(keys)
     count = np.bincount(row, minlength=table.num_rows)
     place = np.arange(len(row)) - (np.cumsum(count) - count)[row]
-    grams = [np.ones(len(key), np.uint64)]
+    grams = [np.full(len(key), 1 << 16, np.uint64)]
     for n in range(1, order + 1):
         gram = grams[-1].copy()
         gram[1:] = grams[-1][:-1]

@@ -19,7 +19,7 @@ class Sparse(NamedTuple):
 
     def sums(self, entries: np.ndarray) -> np.ndarray:
         """The sum of each row's entries; ``entries`` may have further axes."""
-        total = np.concatenate((np.zeros_like(entries[:1], float), np.cumsum(entries, axis=0, dtype=float)))
+        total = np.concatenate((np.zeros((1, *entries.shape[1:])), np.cumsum(entries, axis=0, dtype=float)))
         return total[self.starts[1:]] - total[self.starts[:-1]]
 
 

@@ -55,7 +55,7 @@ def _templates(min_words: int, min_variable: int):
     return lambda: compute
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
     """The text without the numbered lines."""
 
