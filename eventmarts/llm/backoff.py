@@ -59,6 +59,15 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.concatenate((np.frombuffer(packed, np.uint64, 1), step.astype(np.uint64))))
 
 
+def _planes(counts: np.ndarray) -> bytes:
+    """Counts with their low bytes first, then the next bytes; the high ones are mostly 0 and compress well."""
+    return np.ascontiguousarray(counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def backoff_scores(
     docs: DataFrame, order: int = 3, least_count: int = 2, discount: float = 0.4, chunk_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -90,25 +99,25 @@ def backoff_scores(
                 "part": pa.array(parts.astype(np.int32)),
                 "n": pa.array(np.diff(cut)[parts].astype(np.int32)),
                 "keys": pa.array([_pack(keys[s]) for s in spans], pa.binary()),
-                "counts": pa.array([counts[s].astype(np.uint32).tobytes() for s in spans], pa.binary()),
+                "counts": pa.array([_planes(counts[s]) for s in spans], pa.binary()),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
         sizes = table.column("n").to_pylist()
         keys = np.concatenate([_unpack(k, n) for k, n in zip(table.column("keys").to_pylist(), sizes)])
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
+        counts = np.concatenate([_from_planes(c) for c in table.column("counts").to_pylist()])
         _, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, counts)[place]
         ends = np.cumsum(sizes)
-        found = [total[a:b].astype(np.float32).tobytes() for a, b in zip([0, *ends], ends)]
+        found = [_planes(total[a:b]) for a, b in zip([0, *ends], ends)]
         return table.select(["chunk", "part"]).append_column("totals", pa.array(found, pa.binary()))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         row, grams, count = _ngrams(texts, order)
         _, place = _distinct(grams, return_inverse=True)
         answers = answers.sort_by("part")
-        total = np.frombuffer(b"".join(answers.column("totals").to_pylist()), np.float32).astype(float)
+        total = np.concatenate([np.zeros(0), *map(_from_planes, answers.column("totals").to_pylist())])
         seen = [total[p] for p in place.reshape(order + 1, -1)] if len(row) else [np.zeros(0)] * (order + 1)
         log = np.full(len(row), np.nan)
         given_up = np.zeros(len(row))
@@ -118,7 +127,7 @@ def backoff_scores(
             use = np.isnan(log) & there & ((seen[n] >= least_count) | (n == 1))
             log[use] = np.log(seen[n][use] / before[use]) + given_up[use] * np.log(discount)
             given_up += there
-        sums = np.bincount(row, log, texts.num_rows)
+        sums = np.bincount(row, log, texts.num_rows).astype(float)
         return pa.table(
             {
                 "doc_id": texts.column("doc_id"),
