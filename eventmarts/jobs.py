@@ -350,9 +350,9 @@ def reject_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
     q_path = os.path.join(root, "quarantine")
     c_path = os.path.join(root, "clean_events")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(q_path)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy(
-        "date", "event_type"
-    ).parquet(c_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("date", "event_type").parquet(c_path)
     return sinks.read_back(spark, q_path).select(*schemas.FLAT_NAMES, "reason")
 
 
@@ -459,26 +459,31 @@ def _write_enriched(spark: SparkSession, folder: str, root: str, days: list[dt.d
 
 
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The city-enriched event table, labelled once and reused by every geo mart.
+    """The city-enriched event table, reused by every geo mart and kept true to its inputs.
 
-    Days of the log that the stored table lacks (all of them the first time,
-    new days later on) are labelled and added; days already stored are read
-    as they are, pruned to the dates and columns each mart needs.  A log
-    partitioned by date is compared by listing its date folders; a flat one
-    by the distinct dates of its ``date`` column.
+    Beside the table lies what each stored day was made from.  Days that are new
+    or whose events changed are labelled again, all days if the city table
+    changed, and days that left the log are no longer read.
     """
     root = mart_root(spark, folder, "events_city")
-    stored = {lake.as_date(d) for d in sinks.list_partitions(spark, root)}
     source = lake.table_path(folder, lake.FEED_EVENTS)
-    listed = sinks.list_partitions(spark, source)
-    if listed:
-        days = [lake.as_date(d) for d in listed]
-    else:
-        days = [r["date"] for r in events(spark, folder).select("date").distinct().collect()]
-    missing = sorted(d for d in days if d not in stored)
-    if missing:
-        _write_enriched(spark, folder, root, None if not stored else missing)
-    return sinks.read_back(spark, root)
+    towns = sinks.content_state(cities(spark, folder))
+    log = f"{towns} {sinks.files_state(spark, source)}"
+    known = sinks.read_states(spark, f"{root}-state")
+    if known.get("log") != log:
+        listed = sinks.list_partitions(spark, source)
+        if listed:
+            days = {d: sinks.files_state(spark, sinks.partition_path(source, d)) for d in listed}
+        else:
+            days = sinks.content_states(flat(events(spark, folder)), "date")
+        days = {d: f"{towns} {state}" for d, state in days.items()}
+        changed = sorted(lake.as_date(d) for d, state in days.items() if known.get(d) != state)
+        if changed:
+            _write_enriched(spark, folder, root, changed if len(changed) < len(days) else None)
+        known = {**days, "log": log}
+        sinks.write_states(spark, f"{root}-state", known)
+    current = [lake.as_date(d) for d in known if d != "log"]
+    return sinks.read_back(spark, root).where(F.col("date").isin(current))
 
 
 def _located_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,10 +499,8 @@ def _located_events(spark: SparkSession, folder: str, until: dt.date | None = RU
 
 
 def events_city_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored event with its nearest city, written partitioned by date (rerun dates replaced)."""
-    root = mart_root(spark, folder, "events_city")
-    _write_enriched(spark, folder, root)
-    return sinks.read_back(spark, root).select(*schemas.FLAT_NAMES, "zone_id", "city")
+    """Every stored event with its nearest city; only days that changed are labelled again."""
+    return enriched_events(spark, folder).select(*schemas.FLAT_NAMES, "zone_id", "city")
 
 
 def events_local_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -603,7 +606,7 @@ def city_transition_flows(spark: SparkSession, folder: str) -> DataFrame:
 # --- predictions ---------------------------------------------------------------------
 
 LIKE_MODEL_CUTOFF = dt.date(2022, 5, 25)
-SEGMENT_TAGS, SEGMENTS = 20, 8
+SEGMENTS = 8
 
 
 def like_probability_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -623,7 +626,7 @@ def user_interest_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_user = counts.groupBy("user_id", "tag").agg(F.sum("count").alias("count"))
     current = geo.last_located_message(_located_messages(spark, folder)).select("user_id", "lat", "lon")
-    return predictions.interest_segments(per_user, current, predictions.top_tags(per_user, SEGMENT_TAGS), SEGMENTS)
+    return predictions.interest_segments(per_user, current, k=SEGMENTS)
 
 
 # --- estimates -----------------------------------------------------------------------
@@ -729,7 +732,7 @@ def stream_zone_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark, lake.table_path(folder, lake.FEED_EVENTS), cities(spark, folder), table, _stream_dir(spark, folder, "_checkpoints", "zone_daily_counts")
     )
     streams.run(query)
-    return sinks.read_back(spark, table).select("date", "zone_id", "event_type", "events")
+    return streams.latest_rows(sinks.read_back(spark, table), ["date", "zone_id", "event_type"])
 
 
 def stream_tag_author_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmarts.session import materialize
+
 
 def rank_tags(counts: DataFrame, keys: Sequence[str], count_col: str = "count", tag_col: str = "tag") -> DataFrame:
     """Number each group's tags 1, 2, ... by count descending, then tag descending."""
@@ -91,7 +93,10 @@ def rank_large_groups(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_slice", F.spark_partition_id())
+    # Stored once: a second evaluation could cut the range at other bounds.
+    ranged = materialize(
+        df.repartitionByRange(n, *key_cols, *order).withColumn("_slice", F.spark_partition_id()), "ranked-slices"
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     )

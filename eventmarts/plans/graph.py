@@ -155,6 +155,8 @@ def pagerank(
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     return ranks
 
 

@@ -72,13 +72,13 @@ def post_tag_counts(events: DataFrame, first: str | dt.date, last: str | dt.date
 def reaction_tag_counts(
     events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int, as_of: bool = True
 ) -> DataFrame:
-    """``(run_date, user_id, signal=reaction_type, tag, count)`` for reactions in each window.
+    """``(run_date, user_id, signal, tag, count)`` for reactions in each window.
 
     Each reaction matches every stored row of the message it names; with
     ``as_of`` a match counts only for run dates on or after that row's date.
     Only the id, date and tags of the history are read, untagged messages are
-    dropped before the join and tags are exploded after it.  All reaction types
-    are kept here; the slots later pick likes and dislikes.
+    dropped before the join and tags are exploded after it.  The
+    signal is ``like`` or ``dislike``, and NULL for every other reaction type.
     """
     start, lo, hi = _bounds(first, last, depth)
     reactions = events.where(
@@ -88,7 +88,7 @@ def reaction_tag_counts(
         & F.col("message_id").isNotNull()
     ).select(
         F.col("reaction_from").alias("user_id"),
-        F.col("reaction_type").alias("signal"),
+        F.when(F.col("reaction_type").isin("like", "dislike"), F.col("reaction_type")).alias("signal"),
         "message_id",
         F.col("date").alias("reaction_date"),
     )

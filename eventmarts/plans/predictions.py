@@ -134,9 +134,11 @@ def next_city(visits: DataFrame, cutoff: str | dt.date | None = None, personal_w
     With ``cutoff`` only visits starting before it are used, for held-out
     evaluation.  The probability of going from city ``c`` to ``t`` blends the
     user's own transitions out of ``c`` with everyone's:
-    ``(own(c, t) + w * global(c, t)) / (own(c) + w)``.  Returns ``user_id,
-    current_zone, predicted_zone, probability``; users whose current city has
-    no known transitions get no row.
+    ``(own(c, t) + w * global(c, t)) / (own(c) + w)``.  Only the user's own
+    destinations and everyone's commonest one can be the likeliest.  From a city
+    that nobody left, the commonest destination of all moves counts.  Returns
+    ``user_id, current_zone, predicted_zone, probability`` for every user; the
+    last two are NULL if no move leads elsewhere.
     """
     v = visits if cutoff is None else visits.where(F.col("first_date") < F.lit(as_date(cutoff)))
     src = v.select("user_id", "visit_no", F.col("zone_id").alias("from_zone"))
@@ -149,13 +151,29 @@ def next_city(visits: DataFrame, cutoff: str | dt.date | None = None, personal_w
     current = v.groupBy("user_id").agg(F.max(F.struct("visit_no", "zone_id")).alias("last")).select(
         "user_id", F.col("last.zone_id").alias("from_zone")
     )
-    cand = current.join(glob.select("from_zone", "to_zone", "p_global"), "from_zone")
+    common = glob.groupBy("from_zone").agg(
+        F.max(F.struct("p_global", (-F.col("to_zone")).alias("neg_zone"))).alias("c")
+    ).select("from_zone", (-F.col("c.neg_zone")).alias("to_zone"))
+    cand = current.join(own.select("user_id", "from_zone", "to_zone"), ["user_id", "from_zone"]).unionByName(
+        current.join(common, "from_zone")
+    ).distinct()
+    cand = cand.join(glob.select("from_zone", "to_zone", "p_global"), ["from_zone", "to_zone"])
     cand = cand.join(own, ["user_id", "from_zone", "to_zone"], "left").join(own_total, ["user_id", "from_zone"], "left")
     w = F.lit(personal_weight)
     prob = (F.coalesce("own", F.lit(0)) + w * F.col("p_global")) / (F.coalesce("own_total", F.lit(0)) + w)
-    best = cand.withColumn("probability", prob).groupBy("user_id", "from_zone").agg(
+    known = cand.withColumn("probability", prob).groupBy("user_id", "from_zone").agg(
         F.max(F.struct("probability", (-F.col("to_zone")).alias("neg_zone"))).alias("b")
     )
+    # The two commonest destinations of all: at least one is not the current city.
+    overall = moves.groupBy("to_zone").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "to_zone").limit(2).collect()
+    total = moves.count()
+    other = F.lit(None)
+    for r in reversed(overall):
+        choice = F.struct(F.lit(r["n"] / total).alias("probability"), F.lit(-r["to_zone"]).alias("neg_zone"))
+        other = F.when(F.col("from_zone") != r["to_zone"], choice).otherwise(other)
+    best = current.join(known, ["user_id", "from_zone"], "left")
+    if overall:
+        best = best.withColumn("b", F.coalesce("b", other))
     return best.select(
         "user_id",
         F.col("from_zone").alias("current_zone"),
@@ -178,42 +196,28 @@ def next_city_accuracy(visits: DataFrame, cutoff: str | dt.date) -> DataFrame:
     )
 
 
-def interest_segments(
-    counts: DataFrame, current: DataFrame, vocabulary: list[str], k: int = 8, seed: int = 7
-) -> DataFrame:
-    """Cluster users by the share of each vocabulary tag in their tag counts and by where they are now.
+def interest_segments(counts: DataFrame, current: DataFrame, buckets: int = 64, k: int = 8, seed: int = 7) -> DataFrame:
+    """Cluster users by how their tag uses are spread over all tags and by where they are now.
 
     ``counts`` holds ``user_id, tag, count``; ``current`` holds ``user_id, lat,
-    lon``.  Each user's tag shares (over the vocabulary) and the position of
-    their current city on the unit sphere are standardized and clustered with
-    k-means.  Returns ``user_id, segment``.
+    lon``.  Every tag falls into one of ``buckets`` groups by its hash.  Each
+    user's share per group and their position on the unit sphere are standardized
+    and clustered with k-means.  Users without tags have zero shares, users
+    without a position the centre of the sphere.  Returns ``user_id, segment``.
     """
-    vocab = counts.where(F.col("tag").isin(vocabulary))
-    totals = counts.groupBy("user_id").agg(F.sum("count").alias("total"))
-    wide = vocab.groupBy("user_id").pivot("tag", vocabulary).agg(F.sum("count")).fillna(0)
+    bucketed = counts.withColumn("bucket", F.pmod(F.xxhash64("tag"), F.lit(buckets)).cast("int"))
+    wide = bucketed.groupBy("user_id").pivot("bucket", [*range(buckets)]).agg(F.sum("count")).fillna(0)
+    total = sum((F.col(str(i)) for i in range(1, buckets)), F.col("0"))
+    shares = wide.select("user_id", *[(F.col(str(i)) / total).alias(f"s{i}") for i in range(buckets)])
     x, y, z = unit_vector_km("lat", "lon")
     where = current.select("user_id", (x / 6371.0).alias("x"), (y / 6371.0).alias("y"), (z / 6371.0).alias("z"))
-    users = totals.join(wide, "user_id", "left").fillna(0).join(where, "user_id")
-    share_cols = [f"s{i}" for i in range(len(vocabulary))]
-    feats = users.select(
-        "user_id",
-        "x",
-        "y",
-        "z",
-        *[(F.col(f"`{t}`") / F.col("total")).alias(s) for t, s in zip(vocabulary, share_cols)],
-    )
-    assembled = VectorAssembler(inputCols=share_cols + ["x", "y", "z"], outputCol="raw").transform(feats)
+    feats = shares.join(where, "user_id", "full").fillna(0.0)
+    assembled = VectorAssembler(inputCols=[*(f"s{i}" for i in range(buckets)), "x", "y", "z"], outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
     return model.transform(scaled).select("user_id", F.col("segment").cast("int").alias("segment"))
 
 
-def top_tags(counts: DataFrame, n: int) -> list[str]:
-    """The ``n`` tags used by the most users (ties by tag), as a bounded vocabulary."""
-    rows = counts.groupBy("tag").agg(F.count("*").alias("users")).orderBy(F.col("users").desc(), "tag").limit(n).collect()
-    return [r["tag"] for r in rows]
-
-
 def expected_log_loss(p: float) -> float:
     """Log loss of always predicting the base rate ``p``."""
     return -(p * math.log(p) + (1 - p) * math.log(1 - p))

@@ -45,7 +45,7 @@ LAKE_ROOT_KEY = "spark.eventmarts.lake.root"
 
 # Version of the stored layout (marts, stream checkpoints, markers); a new
 # layout starts from a fresh lake folder instead of reading incompatible state.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def build_session(master: str | None = None, app_name: str = "eventmarts", **conf: str) -> SparkSession:

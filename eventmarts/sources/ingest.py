@@ -57,8 +57,13 @@ def ingest_day(lines: DataFrame, date: str | dt.date, log_root: str, rejects_roo
     parsed = raw.parse_lines(lines)
     raw.rejects(parsed).write.mode("overwrite").parquet(partition_path(rejects_root, day))
     valid = raw.events_of_day(parsed, day)
-    raw.to_stored(valid).drop("date").write.mode("overwrite").partitionBy("event_type").parquet(
-        partition_path(log_root, day)
+    (
+        raw.to_stored(valid)
+        .drop("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # also event types that the day no longer has
+        .partitionBy("event_type")
+        .parquet(partition_path(log_root, day))
     )
 
 
@@ -68,11 +73,12 @@ def merge_late(lines: DataFrame, log_root: str, rejects_root: str) -> list[dt.da
     Stored rows stay as they are, with their own repeats; a raw row is added
     unless an identical row is already stored for its day (set difference,
     which compares NULLs as equal).  Only the touched days are rewritten.
+    Rejects of a merge belong to no day: their ``date`` is NULL.
     """
     spark = lines.sparkSession
     parsed = raw.parse_lines(lines)
     rejected = raw.rejects(parsed)
-    rejected.write.mode("overwrite").parquet(os.path.join(rejects_root, "merge"))
+    rejected.write.mode("overwrite").parquet(os.path.join(rejects_root, "date=__HIVE_DEFAULT_PARTITION__"))
     valid = raw.valid_events(parsed)
     days = sorted(r["date"] for r in valid.select("date").distinct().collect())
     if not days:
@@ -93,7 +99,5 @@ def deduplicate_partition(spark: SparkSession, log_root: str, date: str | dt.dat
     staging = _staging(log_root)
     write_days(stored.distinct(), staging)
     compacted = read_events(spark, staging).select(*schemas.FLAT_NAMES)
-    raw.to_stored(compacted).drop("date").write.mode("overwrite").partitionBy("event_type").parquet(
-        partition_path(log_root, day)
-    )
+    write_days(compacted, log_root)
     remove_own_folder(spark, staging)

@@ -25,10 +25,18 @@ def parse_lines(lines: DataFrame, feed_col: str = "event_type", line_col: str =
     Returns the flat event columns (``date`` is the UTC day of ``ts``) plus
     ``feed``, ``raw`` and ``reason``.
     """
+    line = F.col(line_col)
+    # json_object_keys stops at the closing brace, so text after it is looked
+    # for by putting the line inside an array and inside an object.
+    well_formed = (
+        F.json_object_keys(line).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"x":'), line, F.lit("}"))).isNotNull()
+    )
     parsed = lines.select(
         F.col(feed_col).alias("feed"),
         F.col(line_col).alias("raw"),
-        F.json_object_keys(F.col(line_col)).isNotNull().alias("_object"),
+        F.coalesce(well_formed, F.lit(False)).alias("_object"),
         F.from_json(F.col(line_col), schemas.RAW_LINE).alias("j"),
     )
     ts_text = F.col("j.ts")

@@ -4,19 +4,21 @@ Marts are date-partitioned Parquet.  A single-date mart overwrites its own
 ``date=`` folder, which also clears it when the new result is empty.  A
 multi-date write uses dynamic partition overwrite, which replaces only the
 dates present in the result; dates that came out empty are then cleared one by
-one.  Files become visible only when Spark commits the job, so a run that stops
-half way leaves the previous contents in place and the next run simply redoes
-the write.
+one.  A dynamic overwrite that stops half way leaves the previous contents in
+place.  A folder written on its own (one date, a snapshot) is emptied first, so
+after a stop it lacks rows until the next run redoes the write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmarts.sources.lake import as_date
 
@@ -135,3 +137,36 @@ def write_partitioned(
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a written mart (or one of its folders) again."""
     return spark.read.parquet(path)
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under ``path``."""
+    fs, p = filesystem(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def content_states(df: DataFrame, column: str) -> dict[str, str]:
+    """For each value of ``column``, a digest of the rows that have it, in any order."""
+    row = F.xxhash64(*df.columns).cast("decimal(20,0)")
+    rows = df.groupBy(F.col(column).cast("string").alias("k")).agg(F.count("*").alias("n"), F.sum(row).alias("h"))
+    return {r["k"]: f"{r['n']} {r['h']}" for r in rows.collect()}
+
+
+def content_state(df: DataFrame) -> str:
+    """A digest of all rows, in any order."""
+    return content_states(df.withColumn("_all", F.lit("")), "_all").get("", "")
+
+
+def read_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """What ``write_states`` stored at ``path``; empty if a write there did not finish."""
+    return dict(map(tuple, spark.read.parquet(path).collect())) if is_complete(spark, path) else {}
+
+
+def write_states(spark: SparkSession, path: str, states: dict[str, str]) -> None:
+    """Store one digest per name."""
+    spark.createDataFrame([*states.items()], "name string, state string").coalesce(1).write.mode("overwrite").parquet(path)
+    mark_complete(spark, path)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -112,51 +112,41 @@ def ingest_stream(
 # --- running counts ------------------------------------------------------------------
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def store_batch(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores what each micro-batch changed in a folder of its own.
 
+    A batch that is replayed after a stop replaces its own folder and nothing
+    else, so a write that failed part way loses no other key.
+    """
 
-def upsert_batch(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces the rows of the changed keys in ``table``.
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
-    The new table is written to a staging folder and then swapped in, so a
-    replayed batch writes the same table again.
-    """
+    return store
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = batch
-        if has_files(spark, table):
-            stored = spark.read.parquet(table)
-            keep = stored.join(batch, _null_safe_keys(stored, batch, keys), "left_anti")
-            merged = keep.unionByName(batch)
-        staging = f"{table.rstrip('/')}-staging-{batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-        remove_own_folder(spark, staging)
 
-    return upsert
+def latest_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row that each key got in its last micro-batch."""
+    values = [c for c in stored.columns if c not in (*keys, "batch")]
+    last = stored.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("last"))
+    return last.select(*keys, *[F.col("last")[c].alias(c) for c in values])
 
 
 def zone_daily_counts_stream(
     spark: SparkSession, events_path: str, cities: DataFrame, table: str, checkpoint: str, once: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Running located events per day, city and event type, upserted as they change."""
+    """Running located events per day, city and event type; read them with ``latest_rows``."""
     stream = flatten(read_stream(spark, events_path, schemas.EVENTS, max_files)).select("event_type", "date", "lat", "lon")
     located = nearest_city(stream.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), cities)
     counts = located.groupBy("date", "zone_id", "event_type").agg(F.count("*").alias("events"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batch(table, ["date", "zone_id", "event_type"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(store_batch(table))
     return _start(writer, checkpoint, once)
 
 
 def tag_author_stream(
     spark: SparkSession, events_path: str, table: str, checkpoint: str, once: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Running uses and first use per ``(tag, author)``, upserted as they change.
+    """Running uses and first use per ``(tag, author)``; read them with ``latest_rows``.
 
     Distinct authors per tag are the non-NULL authors among a tag's stored
     pairs (see ``tag_author_summary``); streaming state is keyed by pair.
@@ -164,13 +154,13 @@ def tag_author_stream(
     stream = flatten(read_stream(spark, events_path, schemas.EVENTS, max_files)).where(F.col("event_type") == "message")
     pairs = explode_tags(stream, F.col("message_from").alias("author"), "ts")
     per_pair = pairs.groupBy("tag", "author").agg(F.count("*").alias("uses"), F.min("ts").alias("first_ts"))
-    writer = per_pair.writeStream.outputMode("update").foreachBatch(upsert_batch(table, ["tag", "author"]))
+    writer = per_pair.writeStream.outputMode("update").foreachBatch(store_batch(table))
     return _start(writer, checkpoint, once)
 
 
 def tag_author_summary(pairs: DataFrame) -> DataFrame:
     """Per tag: distinct non-NULL authors, uses and first use, from the stored pair table."""
-    return pairs.groupBy("tag").agg(
+    return latest_rows(pairs, ["tag", "author"]).groupBy("tag").agg(
         F.count("author").alias("authors"),
         F.sum("uses").cast("bigint").alias("uses"),
         F.min("first_ts").alias("first_ts"),

@@ -44,7 +44,7 @@ def test_zone_counts_and_tag_counts_survive_restart(spark, scratch):
         streams.run(streams.tag_author_stream(spark, src, tag_table, os.path.join(scratch, "ck_t"), max_files=1))
     located = geo.located_events(jobs.events(spark, folder), cities)
     want = located.groupBy("date", "zone_id", "event_type").agg(F.count("*").alias("events"))
-    got = spark.read.parquet(zone_table).select("date", "zone_id", "event_type", "events")
+    got = streams.latest_rows(spark.read.parquet(zone_table), ["date", "zone_id", "event_type"])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     batch = jobs.events(spark, folder).where("event_type = 'message'").select(F.explode("tags").alias("tag"), "message_from", "ts")
     want_tags = batch.where("tag IS NOT NULL").groupBy("tag").agg(
