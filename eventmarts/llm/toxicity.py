@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventmarts.llm.features import Sparse, bounded_sample, counted, probabilities
 from eventmarts.llm.text import FOLD, lists, mix, with_text_columns, word_arrays
+from eventmarts.session import materialize
 
 BEGINNINGS = (4, 5)  # bytes of a longer word that make a term of their own
 
@@ -58,27 +59,25 @@ def raw_scores(x: Sparse, m: FactorizationMachine) -> np.ndarray:
     return m.bias + x.sums(m.weight[x.feature]) + pairs
 
 
-def _train(x: Sparse, y: np.ndarray, known: np.ndarray, factors: int, steps: int) -> FactorizationMachine:
-    """Log loss by gradient descent with Adam's step sizes."""
+def _train(x: np.ndarray, y: np.ndarray, known: np.ndarray, factors: int, steps: int) -> FactorizationMachine:
+    """Log loss by gradient descent with Adam's step sizes; ``x`` has a 1 for each known term of a text."""
     draw = np.random.default_rng(7)
-    values = [np.full(1, np.log((y.sum() + 1) / (len(y) - y.sum() + 1))), np.zeros(len(known)), draw.normal(0, 0.02, (len(known), factors))]
+    bias = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
+    values = [np.full(1, bias), np.zeros((len(known), 1)), draw.normal(0, 0.02, (len(known), factors))]
     mean, square = [np.zeros_like(p) for p in values], [np.zeros_like(p) for p in values]
-    row = np.repeat(np.arange(len(y)), np.diff(x.starts))
     for step in range(1, steps + 1):
-        m = FactorizationMachine(known, float(values[0][0]), values[1], values[2])
-        error = (1 / (1 + np.exp(-np.clip(raw_scores(x, m), -30, 30))) - y) / len(y)
-        v = m.vector[x.feature]
-        change = (x.sums(v)[row] - v) * error[row, None]
-        slopes = [
-            np.array([error.sum()]),
-            np.bincount(x.feature, error[row], len(known)) + 1e-5 * m.weight,
-            np.stack([np.bincount(x.feature, c, len(known)) for c in change.T], axis=1) + 1e-5 * m.vector,
-        ]
+        bias, w, v = values
+        sums = x @ np.hstack([w, v, v**2]).astype(np.float32)
+        linear, inner, squares = np.split(sums, [1, 1 + factors], axis=1)
+        score = bias + linear + 0.5 * (inner**2 - squares).sum(axis=1, keepdims=True)
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - y[:, None]) / len(y)
+        slope = x.T @ np.hstack([error, error * inner]).astype(np.float32)
+        slopes = [error.sum(axis=0), slope[:, :1] + 1e-5 * w, slope[:, 1:] - slope[:, :1] * v + 1e-5 * v]
         for k, g in enumerate(slopes):
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g**2 - square[k])
             values[k] = values[k] - 0.05 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(known, float(values[0][0]), values[1], values[2])
+    return FactorizationMachine(known, float(values[0][0]), values[1][:, 0], values[2])
 
 
 def fit_toxicity(
@@ -92,7 +91,8 @@ def fit_toxicity(
     """Learn from documents ``(doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     Fits on a sample of about ``sample_rows`` labelled documents, with the
-    ``max_terms`` terms that tell most about the label by a chi-square test.
+    ``max_terms`` terms that tell most about the label by a chi-square test; the
+    driver holds one number for each of these documents and terms.
     Labels other than 0 and 1 are ignored.  Without any label every text scores
     one half.
     """
@@ -106,26 +106,37 @@ def fit_toxicity(
         new = np.concatenate((np.ones(min(1, len(key)), bool), (key[1:] != key[:-1]) | (row[1:] != row[:-1])))
         return [lists(key[new].view(np.int64), np.bincount(row[new], minlength=part.num_rows))]
 
-    held = with_text_columns(
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"),  # about sample_rows rows
-        lambda: distinct,
-        [T.StructField("terms", T.ArrayType(T.LongType()))],
-        keep_text=False,
+    held = materialize(
+        with_text_columns(
+            docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"),  # about sample_rows rows
+            lambda: distinct,
+            [T.StructField("terms", T.ArrayType(T.LongType()))],
+            keep_text=False,
+        ),
+        "labelled-terms",
     )
-    table = held.toPandas().sort_values("doc_id")
-    y = table.label.to_numpy(float)
-    flat = np.concatenate([*table.terms, np.zeros(0, np.int64)]).astype(np.int64).view(np.uint64)
-    known, place, count = np.unique(flat, return_inverse=True, return_counts=True)
+    rows, toxic = held.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    expected = F.col("n") * (toxic / max(rows, 1))
+    told = (F.col("toxic") - expected) ** 2 / F.greatest(expected * (1 - F.col("n") / (rows + 1)), F.lit(1e-9))
+    telling = (
+        held.select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+        .where("n >= 3")
+        .orderBy(told.desc(), "term")
+        .limit(max_terms)
+        .select("term")
+        .toPandas()
+    )
+    known = np.sort(telling.term.to_numpy(np.int64).view(np.uint64))
     if not len(known):
         return FactorizationMachine(known, 0.0, np.zeros(0), np.zeros((0, factors)))
-    toxic = np.bincount(place, np.repeat(y, table.terms.map(len)), len(known))
-    expected = count * y.mean()
-    told = (toxic - expected) ** 2 / np.maximum(expected * (1 - count / (len(y) + 1)), 1e-9) * (count >= 3)
-    known = np.sort(known[np.argsort(-told, kind="stable")[:max_terms]])
-    at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
-    keep = known[at] == flat
-    row = np.repeat(np.arange(len(y)), table.terms.map(len))
-    return _train(counted(row[keep], at[keep], len(y)), y, known, factors, steps)
+    found = F.array_intersect("terms", F.lit(known.view(np.int64)))
+    table = held.select("doc_id", "label", found.alias("terms")).toPandas().sort_values("doc_id")
+    x = np.zeros((len(table), len(known)), np.float32)
+    for row, has in zip(x, table.terms):
+        row[np.searchsorted(known, np.asarray(has, np.int64).view(np.uint64))] = 1
+    return _train(x, table.label.to_numpy(float), known, factors, steps)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, name: str = "score") -> DataFrame:
