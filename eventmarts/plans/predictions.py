@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventmarts.functions.events import explode_tags
 from eventmarts.functions.geo import unit_vector_km
+from eventmarts.session import materialize
 from eventmarts.sources.lake import as_date, scan_history
 
 PRIOR_WEIGHT = 5.0
@@ -104,7 +105,8 @@ def like_probability(events: DataFrame, cutoff: str | dt.date, date: str | dt.da
     distinct like or dislike of the scoring period on a tagged message.
     """
     start = as_date(cutoff)
-    examples = reaction_examples(events, date)
+    # Every rate and both feature frames read the examples, so they are stored once.
+    examples = materialize(reaction_examples(events, date), "reaction-examples")
     train = examples.where(F.col("date") < F.lit(start))
     score = examples.where(F.col("date") >= F.lit(start))
     assembler = VectorAssembler(inputCols=LIKE_FEATURES, outputCol="features")
