@@ -67,7 +67,8 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, leas
     ``labels``, the labels of the base phrases and of all templates found,
     sorted and joined by commas; and ``score``, the largest share of a template's
     words found in place, 0 without any.  A template counts from ``least`` on if
-    its key phrase is complete.  NULL and empty texts have no words.
+    its key phrase is complete.  NULL and empty texts have no words.  Rows with the
+    same ``doc_id`` give one row, with the places of all and the words of the longest.
     """
     templates = [*PHRASES, *STATEMENTS] if templates is None else templates
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -278,3 +278,10 @@ def test_pipeline_stages_keep_the_columns(spark, prose):
         assert left.schema.simpleString() == docs.schema.simpleString(), name
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert 0 < corpus_pipeline.run(spark, folder).count() <= docs.count()
+
+
+def test_licence_places_of_a_repeated_id_add_up(spark):
+    docs = spark.createDataFrame([(1, "the MIT License"), (1, "the MIT License"), (2, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licences.scan_licences(docs).collect()}
+    assert (found[1]["n_words"], found[1]["n_base"], found[1]["first_word"], found[1]["base_labels"]) == (3, 2, 1, "mit")
+    assert (found[2]["n_words"], found[2]["n_base"], found[2]["first_word"], found[2]["labels"]) == (0, 0, None, "")
