@@ -28,6 +28,8 @@ SEEDS = mix(np.arange(1, TREES * MAX_DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 # Signatures of pairs at the threshold agree on a binomial share of their places;
 # this many standard deviations below it, a pair is not worth verifying.
 SLACK = 5
+# Slots of the filter in ``_mostly_in``, with 64 bits each.
+SLOTS = 1 << 19
 
 
 def prefix_depth(threshold: float, recall: float) -> int:
@@ -158,6 +160,23 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         ids = least
 
 
+def _mostly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    A bit set of hashed ids, at most ``SLOTS`` rows, goes to every task, so most
+    texts that nobody needs are not shuffled.  An exact join must follow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS * 64))
+    slot, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bits = ids.select(slot.alias("_slot"), bit.alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits"))
+    return (
+        docs.withColumn("_slot", slot)
+        .join(F.broadcast(bits), "_slot")
+        .where(F.col("_bits").bitwiseAND(bit) != 0)
+        .drop("_slot", "_bits")
+    )
+
+
 def similar_classes(
     docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.999, block_rows: int = 256
 ) -> DataFrame:
@@ -218,7 +237,9 @@ def similar_classes(
     likely = materialize(
         placed.repartition(*key).sortWithinPartitions(*key).mapInArrow(worth_verifying, placed.schema), "candidates"
     )
-    texts = docs.select("doc_id", "text").join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = likely.select("doc_id").distinct()
+    # Spark would move a semi join below the filter, and shuffle all texts.
+    texts = _mostly_in(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id")
     fields = [T.StructField("grams", T.ArrayType(T.LongType()))]
     full = likely.join(with_text_columns(texts, lambda: grams, fields, keep_text=False), "doc_id")
     verified = materialize(
