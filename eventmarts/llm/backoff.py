@@ -60,12 +60,29 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def _planes(counts: np.ndarray) -> bytes:
-    """Counts with their low bytes first, then the next bytes; the high ones are mostly 0 and compress well."""
-    return np.ascontiguousarray(counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Counts with their low bytes first, then the next bytes, as many as the largest needs; byte 0 tells how many."""
+    size = max(1, (int(counts.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([size]) + counts.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
 def _from_planes(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    size = packed[0]
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(size, -1)
+    counts = np.zeros((planes.shape[1], 4 if size <= 4 else 8), np.uint8)
+    counts[:, :size] = planes.T
+    return counts.view(np.uint32 if size <= 4 else np.uint64).ravel()
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """The totals over all chunks of the n-grams that each chunk asks for in one part of the count table."""
+    sizes = table.column("n").to_pylist()
+    keys = np.concatenate([_unpack(k, n) for k, n in zip(table.column("keys").to_pylist(), sizes)])
+    counts = np.concatenate([_from_planes(c) for c in table.column("counts").to_pylist()])
+    _, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, counts)[place]
+    ends = np.cumsum(sizes)
+    found = [_planes(total[a:b]) for a, b in zip([0, *ends], ends)]
+    return table.select(["chunk", "part"]).append_column("totals", pa.array(found, pa.binary()))
 
 
 def backoff_scores(
@@ -103,16 +120,6 @@ def backoff_scores(
             }
         )
 
-    def answer(table: pa.Table) -> pa.Table:
-        sizes = table.column("n").to_pylist()
-        keys = np.concatenate([_unpack(k, n) for k, n in zip(table.column("keys").to_pylist(), sizes)])
-        counts = np.concatenate([_from_planes(c) for c in table.column("counts").to_pylist()])
-        _, place = np.unique(keys, return_inverse=True)
-        total = np.bincount(place, counts)[place]
-        ends = np.cumsum(sizes)
-        found = [_planes(total[a:b]) for a, b in zip([0, *ends], ends)]
-        return table.select(["chunk", "part"]).append_column("totals", pa.array(found, pa.binary()))
-
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         row, grams, count = _ngrams(texts, order)
         _, place = _distinct(grams, return_inverse=True)
@@ -138,7 +145,7 @@ def backoff_scores(
         )
 
     requests = dealt.groupBy("chunk").applyInArrow(request, "chunk int, part int, n int, keys binary, counts binary")
-    answers = requests.groupBy("part").applyInArrow(answer, "chunk int, part int, totals binary")
+    answers = requests.groupBy("part").applyInArrow(_answer, "chunk int, part int, totals binary")
     return (
         dealt.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))

@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventmarts.llm import (
@@ -241,6 +242,21 @@ def test_backoff_scores_match_counting(make_docs, prose):
             assert found[i] == (len(w), pytest.approx(total, rel=1e-5, abs=1e-6))
 
 
+def test_ngram_totals_pass_32_bits():
+    keys, counts = np.array([5, 9], np.uint64), [np.array([3_000_000_000, 1]), np.array([1 << 31, 2])]
+    asked = pa.table(
+        {
+            "chunk": [0, 1],
+            "part": [0, 0],
+            "n": [2, 2],
+            "keys": [backoff._pack(keys)] * 2,
+            "counts": [backoff._planes(c) for c in counts],
+        }
+    )
+    for totals in backoff._answer(asked).column("totals").to_pylist():
+        assert backoff._from_planes(totals).tolist() == [3_000_000_000 + (1 << 31), 3]
+
+
 def test_quality_is_learned_from_disagreeing_labellers(make_docs, prose):
     # Made-up junk: lists, repeats, shouting and symbols.
     good = ["\n".join("The " + prose(12).lower() + " It is of the " + prose(8).lower() for _ in range(4)) for _ in range(60)]
