@@ -3,7 +3,8 @@
 A line goes down a tree of fixed depth: its number of words, its first words,
 then its remaining words in four stretches.  Words with digits are variable
 fields, and so is any one of the stretches: lines that agree on all else have the
-same template.
+same template.  At least half of the words must be fixed for that.  Other lines,
+such as table rows and timestamps, are data: only equal ones share a template.
 """
 
 from __future__ import annotations
@@ -15,13 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmarts.llm.text import lists, mix, with_text_columns, word_arrays
+from eventmarts.llm.text import FOLD, Words, lists, mix, with_text_columns, word_arrays
 from eventmarts.session import materialize
 
 LEADING, STRETCHES = 3, 4
 FIELDS = [T.StructField("templates", T.ArrayType(T.LongType())), T.StructField("lines", T.ArrayType(T.IntegerType()))]
 
 
+def _sums(x: np.ndarray) -> np.ndarray:
+    """The sum of the values before each place, and of all."""
+    return np.concatenate((np.zeros(1, x.dtype), np.cumsum(x, dtype=x.dtype)))
+
+
+def _marks(words: Words, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each line's characters outside words, such as signs and points, and of their places."""
+    marks = np.flatnonzero((words.data > 32) & (FOLD[words.data] == 0))
+    at = np.searchsorted(marks, np.append(starts, len(words.data)))
+    line = np.repeat(np.arange(len(starts)), np.diff(at))
+    place = (np.searchsorted(words.start, marks) - first[line]) << 32 | (np.arange(len(marks)) - at[line])
+    total = _sums(mix(mix(place.astype(np.uint64)) + words.data[marks]))
+    return total[at[1:]] - total[at[:-1]]
+
+
 def _templates(min_words: int, min_variable: int):
     """The templates of each text's lines, and the number of the line each belongs to."""
 
@@ -30,21 +46,26 @@ def _templates(min_words: int, min_variable: int):
         breaks = np.flatnonzero(words.data == 10) + 1
         starts = np.union1d(words.offsets[:-1], breaks)  # a line starts at a text or after a break
         digits = np.concatenate(([0], np.cumsum((words.data >= 48) & (words.data < 58))))
-        key = np.where(digits[words.end] > digits[words.start], np.uint64(0), words.key)
+        field = digits[words.end] > digits[words.start]
         line = np.searchsorted(starts, words.start, "right") - 1
         count = np.bincount(line, minlength=len(starts))
         first = np.cumsum(count) - count
-        place = (np.arange(len(key)) - first[line]).astype(np.uint64)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(key + place * np.uint64(0x9E3779B97F4A7C15)))))
+        place = (np.arange(len(line)) - first[line]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        exact = _sums(mix(words.key + place))
+        total = _sums(mix(np.where(field, np.uint64(0), words.key) + place))
+        fixed = _sums((~field).astype(np.int64))
         row = np.searchsorted(words.offsets, starts, "right") - 1
         number = np.arange(len(starts)) - np.searchsorted(starts, words.offsets[:-1])[np.minimum(row, part.num_rows - 1)]
         n, at = count.astype(np.uint64), first
         whole = total[at + count] - total[at]
-        found = [(mix(whole + n), np.flatnonzero(count >= min_words))]
+        n_fixed = fixed[at + count] - fixed[at]
+        equal = exact[at + count] - exact[at] + _marks(words, starts, first)
+        found = [(mix(np.where(2 * n_fixed >= count, whole, equal) + n), np.flatnonzero(count >= min_words))]
         rest = np.maximum(count - LEADING, 0)
         for q in range(STRETCHES):
             a, b = (at + np.minimum(count, LEADING) + rest * x // STRETCHES for x in (q, q + 1))
-            found.append((mix(mix(whole - (total[b] - total[a]) + n) + np.uint64(q + 1)), np.flatnonzero(count >= min_variable)))
+            varies = (count >= min_variable) & (2 * (n_fixed - (fixed[b] - fixed[a])) >= count)
+            found.append((mix(mix(whole - (total[b] - total[a]) + n) + np.uint64(q + 1)), np.flatnonzero(varies)))
         which = np.concatenate([w for _, w in found])
         keys = np.concatenate([k[w] for k, w in found])
         order = np.argsort(which, kind="stable")
@@ -75,7 +96,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 3, min_variable: int =
     nothing is lost from the corpus.  Documents with equal texts count as one and
     are treated alike; repeats within one document stay.  Lines with fewer than
     ``min_words`` words are too short to tell a template; from ``min_variable``
-    words on, a quarter of a line may vary.  Texts without such lines, and NULL
+    words on, a quarter of a line may vary.  Lines without enough fixed words must
+    agree in every word and sign.  Texts without such lines, and NULL
     texts, stay as they are.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))

@@ -172,6 +172,18 @@ def test_repeated_lines_go_from_all_texts_but_one(make_docs, prose):
     assert all(found[i] == (texts[i], 0) for i in range(n + 7, n + 10))  # equal texts count as one
 
 
+def test_rows_of_numbers_are_no_template(make_docs):
+    # Made-up table rows, times and phone numbers.
+    rows = ["12 34 56", "7 8 9", "-7 8 9", "7 8.9", "2024-01-02 10:00:00", "2024-01-03 11:30:05", "+1 555 0100 22", "+1 555 0199 37"]
+    rows += [" ".join(map(str, range(k, k + 16))) for k in (0, 100)] + ["0 1 2 3 4 5 6 7 8 9 10 11 12 13 14 99"]
+    rows += ["total of north 1 2 3 4 5 6 7 8 9", "total of north 1 2 3 4 5 6 7 8 0"]
+    texts = [f"{row}\n{'abcdefghijklm'[k]}" for k, row in enumerate(rows)]
+    found = by_id(repeated_lines.drop_repeated_lines(make_docs(texts)), "text", "n_dropped")
+    assert found == {k: (text, 0) for k, text in enumerate(texts)}
+    found = by_id(repeated_lines.drop_repeated_lines(make_docs(["12 34 56\na", "12 34 56\nb", "7 8 9\nc"])), "n_dropped")
+    assert found[0] + found[1] == 1 and found[2] == 0
+
+
 def test_pieces_decode_to_the_text(make_docs, prose):
     vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [*ODD, "two  blanks ", "\n\nline\tbreaks\r\n", "literal ▁ mark", prose(50), "x" * 5000]
