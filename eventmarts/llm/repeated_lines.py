@@ -60,7 +60,8 @@ def _templates(min_words: int, min_variable: int):
         whole = total[at + count] - total[at]
         n_fixed = fixed[at + count] - fixed[at]
         equal = exact[at + count] - exact[at] + _marks(words, starts, first)
-        found = [(mix(np.where(2 * n_fixed >= count, whole, equal) + n), np.flatnonzero(count >= min_words))]
+        plain = (n_fixed == count) | ((2 * n_fixed >= count) & (count >= min_words))
+        found = [(mix(np.where(plain, whole, equal) + n), np.flatnonzero(count))]
         rest = np.maximum(count - LEADING, 0)
         for q in range(STRETCHES):
             a, b = (at + np.minimum(count, LEADING) + rest * x // STRETCHES for x in (q, q + 1))
@@ -94,11 +95,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 3, min_variable: int =
 
     One text keeps its lines of a template, the one with the least hash, so
     nothing is lost from the corpus.  Documents with equal texts count as one and
-    are treated alike; repeats within one document stay.  Lines with fewer than
-    ``min_words`` words are too short to tell a template; from ``min_variable``
-    words on, a quarter of a line may vary.  Lines without enough fixed words must
-    agree in every word and sign.  Texts without such lines, and NULL
-    texts, stay as they are.
+    are treated alike; repeats within one document stay.
+
+    Words with digits may vary in lines of ``min_words`` words or more, and from
+    ``min_variable`` words on also a quarter of a line.  Shorter lines, and those
+    without enough fixed words, must agree in every word, and in every sign if they
+    have digits.  Lines without words, such as blank ones, stay, and so do NULL texts.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     parsed = materialize(

@@ -184,6 +184,14 @@ def test_rows_of_numbers_are_no_template(make_docs):
     assert found[0] + found[1] == 1 and found[2] == 0
 
 
+def test_short_lines_recur_too(make_docs, prose):
+    own = [prose(9) for _ in range(6)]
+    lines = ["Read more", "read more >", "Log", "Log", "Page 3", "Page 4"]
+    found = by_id(repeated_lines.drop_repeated_lines(make_docs([f"{a}\n\n{b}" for a, b in zip(lines, own)])), "text", "n_dropped")
+    assert [found[k][1] + found[k + 1][1] for k in (0, 2, 4)] == [1, 1, 0]
+    assert all(found[k][0] == (f"\n{b}" if found[k][1] else f"{lines[k]}\n\n{b}") for k, b in enumerate(own))
+
+
 def test_pieces_decode_to_the_text(make_docs, prose):
     vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [*ODD, "two  blanks ", "\n\nline\tbreaks\r\n", "literal ▁ mark", prose(50), "x" * 5000]
