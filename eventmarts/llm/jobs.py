@@ -18,6 +18,7 @@ from eventmarts.llm import (
     pieces,
     quality,
     repeated_lines,
+    repeated_passages,
     toxicity,
     url_rules,
 )
@@ -137,3 +138,18 @@ def paragraph_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score`` by the corpus's own three-word sequences."""
     return backoff.backoff_scores(_documents(spark, folder))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes or more that earlier documents have.
+
+    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept_sha256``.
+    """
+    left = repeated_passages.drop_repeated_passages(_documents(spark, folder))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

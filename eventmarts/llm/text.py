@@ -52,6 +52,16 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive bytes."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _powers_to(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: len(data)], out=total[1:])
+    return (total[size:] - total[:-size]) * down[: len(data) - size + 1]
+
+
 class Words(NamedTuple):
     """The words of several texts, in order."""
 
