@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from eventmarts.llm.text import SLICE_BYTES, mix, raw_bytes, rolling_hashes
 
 
+BLOCK = 1 << 14  # pieces of text that are copied at a time
+
+
 class Anchors(NamedTuple):
     """Anchors in order of their places, and the first and last stretch that each one stands for."""
 
@@ -76,9 +79,12 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
 def _pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The bytes from each start to each end."""
     size = end - start
-    offsets = np.concatenate(([0], np.cumsum(size)))
-    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
-    return pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at])])
+    offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int64)
+    found = np.empty(offsets[-1], np.uint8)
+    for a in range(0, len(size), BLOCK):
+        b = min(a + BLOCK, len(size))
+        found[offsets[a] : offsets[b]] = data[np.arange(offsets[a], offsets[b]) + np.repeat(start[a:b] - offsets[a:b], size[a:b])]
+    return pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
 
 
 def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, left: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -92,9 +98,12 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, left
     if len(starts) < 2:
         return np.arange(len(starts)), none, none, none
     width = -(-int((ends - starts).max()) // 8) * 8
-    at = np.minimum(starts[:, None] + np.arange(width), len(data) - 1)
-    rows = np.where(np.arange(width) < (ends - starts)[:, None], data[at], 0).astype(np.uint8)
-    order = np.lexsort(rows.view(">u8").astype(np.uint64).T[::-1])
+    rows = np.zeros((len(starts), width), np.uint8)
+    for a in range(0, len(starts), BLOCK):
+        at = starts[a : a + BLOCK, None] + np.arange(width)
+        inside = at < ends[a : a + BLOCK, None]
+        rows[a : a + BLOCK][inside] = data[at[inside]]
+    order = np.lexsort(rows.view(">u8").T[::-1])
     rows, size = rows[order], (ends - starts)[order]
     unlike = rows[1:] != rows[:-1]
     common = np.where(unlike.any(1), unlike.argmax(1), width)
@@ -114,6 +123,23 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, left
     return order, depth[diverse], begin[diverse], end[diverse]
 
 
+def _repeated(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Where stretches start that probably occur more than once; all that do are among them."""
+    hashes = np.zeros(max(0, len(data) - length + 1), np.uint32)
+    for a in range(0, len(hashes), SLICE_BYTES):
+        hashes[a : a + SLICE_BYTES] = rolling_hashes(data[a : a + SLICE_BYTES + length - 1], length) >> np.uint64(32)
+    whole = np.ones(len(hashes), bool)
+    for k in range(1, length):
+        whole[offsets[1:-1] - k] = False
+    found = [np.zeros(0, int)]
+    for top in range(16):  # equal hashes meet in one of 16 rounds
+        at = np.flatnonzero(whole & (hashes >> 28 == top))
+        at = at[np.argsort(hashes[at])]
+        same = hashes[at[1:]] == hashes[at[:-1]]
+        found.append(at[np.append(same, False) | np.append(False, same)] if len(at) else at)
+    return np.sort(np.concatenate(found))
+
+
 def _covered(pieces: pa.Array, docs: np.ndarray, length: int) -> np.ndarray:
     """For each piece of text, a bit for each of its stretches that a document before its own has."""
     coded = pieces.dictionary_encode()
@@ -122,19 +148,12 @@ def _covered(pieces: pa.Array, docs: np.ndarray, length: int) -> np.ndarray:
     np.minimum.at(earliest, kind, docs)
     data, offsets = np.frombuffer(texts.buffers()[2] or b"", np.uint8), np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
     size = np.diff(offsets) - length + 1
-    starts = np.arange(size.sum()) + np.repeat(offsets[:-1] - np.cumsum(size) + size, size)
-    text = np.repeat(np.arange(len(texts)), size)
-    # Most stretches are in one text only; the others are compared in full.
-    hashes = np.concatenate([rolling_hashes(data[a : a + SLICE_BYTES + length - 1], length) for a in range(0, len(data) - length + 1, SLICE_BYTES)] or [np.zeros(0, np.uint64)])[starts]
-    by_hash = np.argsort(hashes)
-    same = hashes[by_hash][1:] == hashes[by_hash][:-1]
-    repeated = np.zeros(len(starts), bool)
-    repeated[by_hash[1:][same]] = repeated[by_hash[:-1][same]] = True
-    starts, text = starts[repeated], text[repeated]
+    starts = _repeated(data, offsets, length)
+    text = np.searchsorted(offsets, starts, "right") - 1
     left = np.where(starts > offsets[text], data[starts - 1].astype(int), -1)
     order, depth, begin, end = maximal_repeats(data, starts, offsets[text + 1], left, length)
     owner = earliest[text[order]]
-    known = np.zeros(len(data) + 1, int)
+    known = np.zeros(len(data) + 1, np.int16)  # less than length**2 overlap
     if len(depth):
         bounds = np.stack((begin, end + 1), 1).ravel()
         first = np.minimum.reduceat(np.append(owner, np.iinfo(np.int64).max), bounds)[::2]
@@ -144,7 +163,7 @@ def _covered(pieces: pa.Array, docs: np.ndarray, length: int) -> np.ndarray:
         at = starts[order[member[later]]]
         np.add.at(known, at, 1)
         np.add.at(known, at + np.repeat(depth, count)[later] - length + 1, -1)
-    known = np.cumsum(known)[:-1] > 0
+    known = np.cumsum(known, dtype=np.int16)[:-1] > 0
     bits = np.zeros(len(texts), np.int64)
     for k in range(int(size.max(initial=0))):
         inside = k < size
@@ -241,20 +260,18 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int =
             hit = (first + k <= last) & ((doc > docs[kind]) | (bits[kind] >> k & 1 == 1))
             known[first[hit] + k] = True
         start = np.flatnonzero(known)
-        depth = np.zeros(len(data) + 1, np.int32)
+        depth = np.zeros(len(data) + 1, np.int8)
         depth[start] += 1
         depth[start + length] -= 1
-        gone = np.cumsum(depth)[:-1] > 0
-        edge = np.zeros(len(data) + 1, bool)
-        edge[1:-1] = gone[1:] != gone[:-1]
+        gone = np.cumsum(depth, dtype=np.int8)[:-1] > 0
         border = offsets[(offsets > 0) & (offsets < len(data))]
-        begins = np.flatnonzero(gone & np.append(True, ~gone[:-1]) if len(data) else gone)
+        begins = np.flatnonzero(gone & np.append(True, ~gone)[:-1])
         begins = np.union1d(begins, border[gone[border]])
-        ends = np.flatnonzero(gone & np.append(~gone[1:], True) if len(data) else gone) + 1
+        ends = np.flatnonzero(gone & np.append(~gone, True)[1:]) + 1
         ends = np.union1d(ends, border[gone[border - 1]])
         row = np.searchsorted(offsets, begins, "right") - 1
         pairs = pa.StructArray.from_arrays([pa.array(begins - offsets[row]), pa.array(ends - offsets[row])], ["start", "end"])
-        left = np.concatenate(([0], np.cumsum(~gone)))[offsets]
+        left = offsets - np.concatenate(([0], np.cumsum(np.bincount(row, ends - begins, len(ids)))))
         kept = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[~gone])])
         n = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(ids)))))
         return pa.table(
