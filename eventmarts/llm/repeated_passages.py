@@ -26,53 +26,48 @@ from eventmarts.llm.text import SLICE_BYTES, mix, raw_bytes, rolling_hashes
 
 
 BLOCK = 1 << 14  # pieces of text that are copied at a time
+SEGMENT = 1 << 17  # bytes that are hashed at a time
+MOST = 60  # stretches of an anchor, a bit each
 
 
 class Anchors(NamedTuple):
-    """Anchors in order of their places, and the first and last stretch that each one stands for."""
+    """What consecutive stretches have as their least hash, and where the first and the last of them start."""
 
     key: np.ndarray
     first: np.ndarray
     last: np.ndarray
 
 
-def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """The least or greatest of every ``width`` consecutive values."""
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
     have = 1
     while have < width:
         step = min(have, width - have)
-        values = best(values[: len(values) - step], values[step:])
+        values = np.minimum(values[: len(values) - step], values[step:])
         have += step
     return values
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
-    """The anchors of texts that lie one after another in ``data``; stretches never cross their borders."""
+    """The anchors of texts that lie one after another in ``data``; stretches never cross their borders.
+
+    Each stretch belongs to one anchor, and each anchor has at most ``MOST`` stretches.
+    """
     gram = max(1, 2 * length // 5)
-    width = length - gram + 1
     found = [(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int))]
-    for start in range(0, len(data), SLICE_BYTES):
-        low, high = max(0, start - width + 1), min(len(data), start + SLICE_BYTES + length)
-        if high - low < length:
-            continue
-        hashes = mix(rolling_hashes(data[low:high], gram))
-        texts = slice(np.searchsorted(offsets, low, "right") - 1, np.searchsorted(offsets, high, "left") + 1)
-        borders = offsets[texts].clip(low, high)
-        ends = np.repeat(offsets[texts][1:], np.diff(borders))
-        least = _slide(hashes, width, np.minimum)
-        whole = np.arange(low, low + len(least)) + length <= ends[: len(least)]
-        least[~whole] = 0
-        edge = np.zeros(width - 1, np.uint64)
-        place = np.flatnonzero((_slide(np.concatenate((edge, least, edge)), width, np.maximum) == hashes) & (hashes > 0))
-        place = place[(place + low >= start) & (place + low < start + SLICE_BYTES)]
-        first, last = np.full(len(place), -1), np.full(len(place), -1)
-        for back in range(width):
-            at = place - back
-            own = (at >= 0) & (at < len(least))
-            own[own] = least[at[own]] == hashes[place[own]]
-            first[own] = at[own]
-            last[own & (last < 0)] = at[own & (last < 0)]
-        found.append((hashes[place], first + low, last + low))
+    for start in range(0, len(data) - length + 1, SEGMENT):
+        least = _least(rolling_hashes(data[start : start + SEGMENT + length - 1], gram), length - gram + 1)
+        whole = np.ones(len(least) + 2, bool)
+        whole[[0, -1]] = False
+        borders = offsets[slice(*np.searchsorted(offsets, (start + 1, start + len(least) + length - 1)))] - start
+        across = (borders[:, None] - np.arange(length - 1)).ravel()
+        whole[across[(across > 0) & (across <= len(least))]] = False
+        change = np.concatenate(([True], least[1:] != least[:-1], [True]))
+        first = np.flatnonzero(whole[1:-1] & (change[:-1] | ~whole[:-2]))
+        last = np.flatnonzero(whole[1:-1] & (change[1:] | ~whole[2:]))
+        cuts = (last - first) // MOST + 1  # more than one only where a text repeats itself at once
+        begin = np.repeat(first, cuts) + MOST * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+        found.append((mix(least[begin]), begin + start, np.minimum(begin + MOST - 1, np.repeat(last, cuts)) + start))
     return Anchors(*(np.concatenate([f[k] for f in found]) for k in range(3)))
 
 
@@ -153,7 +148,7 @@ def _covered(pieces: pa.Array, docs: np.ndarray, length: int) -> np.ndarray:
     left = np.where(starts > offsets[text], data[starts - 1].astype(int), -1)
     order, depth, begin, end = maximal_repeats(data, starts, offsets[text + 1], left, length)
     owner = earliest[text[order]]
-    known = np.zeros(len(data) + 1, np.int16)  # less than length**2 overlap
+    known = np.zeros(len(data) + 1, np.int16)  # less than MOST**2 overlap
     if len(depth):
         bounds = np.stack((begin, end + 1), 1).ravel()
         first = np.minimum.reduceat(np.append(owner, np.iinfo(np.int64).max), bounds)[::2]
@@ -181,7 +176,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int =
     """``doc_id``, ``n_bytes``, ``kept`` (binary) and ``removed``, the cut spans as first byte and byte after the last.
 
     Texts are UTF-8 bytes; a NULL text is empty.  Each byte goes that is part of a
-    string of ``length`` bytes (at most 100) which also starts in a document with a smaller ``doc_id``,
+    string of ``length`` bytes which also starts in a document with a smaller ``doc_id``,
     in the texts as given.  Documents with equal ids don't count as earlier than each
     other, and each has its row.  A cut may fall within a character.
 
@@ -260,10 +255,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int =
             hit = (first + k <= last) & ((doc > docs[kind]) | (bits[kind] >> k & 1 == 1))
             known[first[hit] + k] = True
         start = np.flatnonzero(known)
-        depth = np.zeros(len(data) + 1, np.int8)
+        depth = np.zeros(len(data) + 1, np.int16)
         depth[start] += 1
         depth[start + length] -= 1
-        gone = np.cumsum(depth, dtype=np.int8)[:-1] > 0
+        gone = np.cumsum(depth, dtype=np.int16)[:-1] > 0
         border = offsets[(offsets > 0) & (offsets < len(data))]
         begins = np.flatnonzero(gone & np.append(True, ~gone)[:-1])
         begins = np.union1d(begins, border[gone[border]])
