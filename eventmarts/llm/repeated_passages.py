@@ -172,7 +172,7 @@ def _per_part(part: np.ndarray, parts: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(cut, cut[1:])]
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int = 32 << 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int = 16 << 20) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (binary) and ``removed``, the cut spans as first byte and byte after the last.
 
     Texts are UTF-8 bytes; a NULL text is empty.  Each byte goes that is part of a

@@ -27,7 +27,7 @@ def by_hand(rows, length):
     return sorted(found)
 
 
-@pytest.mark.parametrize("length, chunk_bytes", [(50, 32 << 20), (50, 9000), (12, 9000)])
+@pytest.mark.parametrize("length, chunk_bytes", [(50, 16 << 20), (50, 9000), (12, 9000)])
 def test_each_string_of_an_earlier_document_goes(spark, prose, length, chunk_bytes):
     # Made-up texts: copies, copies with changed letters, shared passages, runs of one letter, NUL, odd and long ones.
     draw = random.Random(length)
