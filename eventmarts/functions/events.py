@@ -10,7 +10,6 @@ from eventmarts.sources.lake import acting_user
 __all__ = [
     "acting_user",
     "explode_tags",
-    "tagged_messages",
     "private_messages",
     "channel_posts",
     "channel_subscriptions",
@@ -29,11 +28,6 @@ def explode_tags(df: DataFrame, *keep: str | Column, tag: str = "tag") -> DataFr
     return df.select(*keep, F.explode("tags").alias(tag)).where(F.col(tag).isNotNull())
 
 
-def tagged_messages(messages: DataFrame) -> DataFrame:
-    """Messages whose tag list is not NULL."""
-    return messages.where(F.col("tags").isNotNull())
-
-
 def private_messages(messages: DataFrame) -> DataFrame:
     """Messages with both a sender and a recipient user."""
     return messages.where(F.col("message_from").isNotNull() & F.col("message_to").isNotNull())

@@ -333,14 +333,8 @@ def friend_recommendations(
     )
 
 
-def as_processed_time(value: str | dt.datetime) -> dt.datetime:
-    """Accept the processing time as ``YYYY-MM-DD HH:MM:SS`` or a datetime."""
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
-
-
 __all__ = [
     "as_date",
-    "as_processed_time",
     "channel_reach_by_city",
     "city_daily_active_users",
     "city_stays",

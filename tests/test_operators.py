@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,14 +249,26 @@ def test_rank_large_groups_matches_a_window(spark):
     assert got == want
 
 
-def test_city_table_over_the_limit_is_refused(spark, monkeypatch):
-    from eventmarts.functions import geo as geo_functions
-
-    monkeypatch.setattr(geo_functions, "MAX_CITIES", 2)
-    cities = spark.createDataFrame(
-        [(i, f"c{i}", float(i), float(i), None) for i in range(1, 4)],
-        "city_id long, city string, lat double, lon double, timezone string",
-    )
-    pts = spark.createDataFrame([(0, 1.0, 1.0)], "id int, lat double, lon double")
-    with pytest.raises(ValueError):
-        geo_functions.nearest_city(pts, cities)
+def test_nearest_of_50_000_cities_matches_brute_force(spark):
+    draw = np.random.default_rng(8)
+    lat, lon = np.degrees(np.arcsin(draw.uniform(-1, 1, 50_000))), draw.uniform(-180, 180, 50_000)
+    lat[:9_000], lon[:9_000] = 48 + draw.normal(0, 0.2, 9_000), 2 + draw.normal(0, 0.2, 9_000)  # a crowded region
+    lat[9_000:9_500], lon[9_000:9_500] = lat[:500], lon[:500]  # shared centres
+    lat[-4:], lon[-4:] = [90, -90, 0, 0], [0, 0, 180, 0]
+    ids = draw.permutation(50_000)
+    cities = spark.createDataFrame(pd.DataFrame({"city_id": ids, "city": ids.astype(str), "lat": lat, "lon": lon}))
+    p_lat = np.concatenate((draw.uniform(-90, 90, 300), 48 + draw.normal(0, 0.3, 300), lat[:100], [90, -90, 0, 0, 0]))
+    p_lon = np.concatenate((draw.uniform(-180, 180, 300), 2 + draw.normal(0, 0.3, 300), lon[:100], [77, 0, 180, -180, 0]))
+    rows = [(i, float(a), float(b), 7) for i, (a, b) in enumerate(zip(p_lat, p_lon))] + [(-1, None, 1.0, 7), (-2, 1.0, None, 7)]
+    found = nearest_city(spark.createDataFrame(rows, "id int, lat double, lon double, i int"), cities)
+    assert found.columns == ["id", "lat", "lon", "i", "zone_id", "city", "timezone"]
+    got = {r.id: (r.zone_id, r.city, r.i) for r in found.collect()}
+    la, lo = np.radians(lat), np.radians(lon)
+    for i, a, b, _ in rows[:-2]:
+        h = np.sin((la - np.radians(a)) / 2) ** 2 + np.cos(la) * np.cos(np.radians(a)) * np.sin((lo - np.radians(b)) / 2) ** 2
+        assert got[i][1:] == (str(got[i][0]), 7)
+        place = np.flatnonzero(ids == got[i][0])[0]
+        assert h[place] <= h.min() + 1e-15
+        if h.min() < 1e-18:  # on a shared centre the least id counts
+            assert got[i][0] == ids[h < 1e-18].min()
+    assert got[-1] == got[-2] == (None, None, 7) and len(got) == len(rows)
