@@ -11,14 +11,15 @@ the report directly.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmarts import schemas
-from eventmarts.plans import activity, channels, connections, geo, graph, interests, predictions, quality, sketches, tags
+from eventmarts import runs, schemas
+from eventmarts.plans import activity, channels, churn, communities, connections, geo, graph, interests, predictions, quality, sketches, tags
 from eventmarts.sources import ingest, lake, reference, sinks
 from eventmarts.operators.visits import city_visits
 from eventmarts.session import lake_root
@@ -159,10 +160,20 @@ def reaction_interests(spark: SparkSession, folder: str) -> DataFrame:
     return interests.reaction_interests(events(spark, folder), RUN_DATE, SHORT_DEPTH)
 
 
+def _log_state(spark: SparkSession, folder: str) -> str:
+    return sinks.files_state(spark, lake.table_path(folder, lake.FEED_EVENTS))
+
+
+def _note_interests(spark: SparkSession, folder: str, root: str, days: list[dt.date]) -> None:
+    """Record which state of the log the stored interests of ``days`` were built from."""
+    state = _log_state(spark, folder)
+    sinks.write_states(spark, f"{root}-state", {**sinks.read_states(spark, f"{root}-state"), **{str(d): state for d in days}})
+
+
 def _user_interests(spark: SparkSession, folder: str, date: dt.date, depth: int) -> DataFrame:
     root = mart_root(spark, folder, f"user_interests_d{depth}")
-    result = interests.user_interests(events(spark, folder), date, depth)
-    sinks.write_date(result, root, date)
+    runs.build_user_interests(events(spark, folder), root, date, depth)
+    _note_interests(spark, folder, root, [date])
     return lake.scan_mart(spark, root, date).select("user_id", "date", *interests.INTEREST_SLOTS)
 
 
@@ -181,28 +192,26 @@ def user_tag_signal_counts(spark: SparkSession, folder: str) -> DataFrame:
     return interests.user_tag_signal_counts(events(spark, folder), RUN_DATE, MONTH_DEPTH)
 
 
-def backfill_user_interests(spark: SparkSession, folder: str) -> DataFrame:
-    """The depth-7 user-interests mart for every date of May 2022, each as of its own date."""
-    root = mart_root(spark, folder, f"user_interests_d{SHORT_DEPTH}")
+def _backfill_interests(spark: SparkSession, folder: str, depth: int) -> DataFrame:
+    root = mart_root(spark, folder, f"user_interests_d{depth}")
     days = [BACKFILL_FIRST + dt.timedelta(days=i) for i in range((BACKFILL_LAST - BACKFILL_FIRST).days + 1)]
-    result = interests.user_interests_range(events(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, SHORT_DEPTH)
+    result = interests.user_interests_range(events(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, depth)
     sinks.write_partitioned(result, root, ["date"], days)
+    _note_interests(spark, folder, root, days)
     stored = sinks.read_back(spark, root)
     return stored.where(F.col("date").between(F.lit(BACKFILL_FIRST), F.lit(BACKFILL_LAST))).select(
         "user_id", "date", *interests.INTEREST_SLOTS
     )
 
 
+def backfill_user_interests(spark: SparkSession, folder: str) -> DataFrame:
+    """The depth-7 user-interests mart for every date of May 2022, each as of its own date."""
+    return _backfill_interests(spark, folder, SHORT_DEPTH)
+
+
 def user_interests_d28_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The depth-28 user-interests mart for every date of May 2022, each as of its own date, in one pass."""
-    root = mart_root(spark, folder, f"user_interests_d{MONTH_DEPTH}")
-    days = [BACKFILL_FIRST + dt.timedelta(days=i) for i in range((BACKFILL_LAST - BACKFILL_FIRST).days + 1)]
-    result = interests.user_interests_range(events(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, MONTH_DEPTH)
-    sinks.write_partitioned(result, root, ["date"], days)
-    stored = sinks.read_back(spark, root)
-    return stored.where(F.col("date").between(F.lit(BACKFILL_FIRST), F.lit(BACKFILL_LAST))).select(
-        "user_id", "date", *interests.INTEREST_SLOTS
-    )
+    return _backfill_interests(spark, folder, MONTH_DEPTH)
 
 
 def rebuild_user_interests_date(spark: SparkSession, folder: str, root: str, date: dt.date, depth: int) -> DataFrame:
@@ -247,18 +256,14 @@ def connection_interests_d7(spark: SparkSession, folder: str) -> DataFrame:
     """The depth-7 connection-interests mart, built from the stored user-interests mart.
 
     The user-interests partition of the run date is read as stored (the daily
-    run writes it just before); it is built first only when it is missing.
+    run writes it just before); it is built first when it is missing or was
+    built from another state of the log.
     """
     ui_root = mart_root(spark, folder, f"user_interests_d{SHORT_DEPTH}")
-    if sinks.path_exists(spark, os.path.join(sinks.partition_path(ui_root, SHORT_RUN_DATE), "_SUCCESS")):
-        profiles = lake.scan_mart(spark, ui_root, SHORT_RUN_DATE)
-    else:
-        profiles = user_interests_d7(spark, folder)
+    if sinks.read_states(spark, f"{ui_root}-state").get(str(SHORT_RUN_DATE)) != _log_state(spark, folder):
+        user_interests_d7(spark, folder)
     root = mart_root(spark, folder, f"connection_interests_d{SHORT_DEPTH}")
-    result = connections.connection_interests(
-        events(spark, folder), profiles, verified(spark, folder), SHORT_RUN_DATE, SHORT_DEPTH
-    )
-    sinks.write_date(result, root, SHORT_RUN_DATE)
+    runs.build_connection_interests(events(spark, folder), verified(spark, folder), ui_root, root, SHORT_RUN_DATE, SHORT_DEPTH)
     return lake.scan_mart(spark, root, SHORT_RUN_DATE).select(
         "user_id", "date", *connections.DIRECT_SLOTS, *connections.SUB_SLOTS
     )
@@ -298,6 +303,11 @@ def contact_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.contact_components(events(spark, folder), RUN_DATE)
 
 
+def contact_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of users who write mostly among themselves, up to the run date."""
+    return communities.contact_communities(events(spark, folder), RUN_DATE)
+
+
 def user_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of users over who likes whose messages."""
     return graph.influence_rank(events(spark, folder), RUN_DATE)
@@ -331,10 +341,11 @@ def ingest_raw_events_day(spark: SparkSession, folder: str) -> DataFrame:
 def merge_late_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every valid raw line into the stored day of its own event time."""
     root = os.path.join(lake_root(spark, folder), "merged_events")
-    ingest.ensure_log(events(spark, folder), root)
-    days = ingest.merge_late(raw_lines(spark, folder), root, rejects_root(spark, folder))
+    days = ingest.merge_late(raw_lines(spark, folder), root, rejects_root(spark, folder), events(spark, folder))
+    if not days:
+        return flat(events(spark, folder)).limit(0)
     stored = lake.read_events(spark, root)
-    return flat(stored.where(F.col("date").isin([F.lit(d) for d in days]) if days else F.lit(False)))
+    return flat(stored.where(F.col("date").isin(days)))
 
 
 def snapshot_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,8 +370,7 @@ def reject_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_event_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the run date of the stored log so every repeated delivery is kept once."""
     root = os.path.join(lake_root(spark, folder), "compacted_events")
-    ingest.ensure_log(events(spark, folder), root)
-    ingest.deduplicate_partition(spark, root, RUN_DATE)
+    ingest.deduplicate_partition(spark, root, RUN_DATE, events(spark, folder))
     return flat(lake.read_events(spark, root).where(F.col("date") == F.lit(RUN_DATE)))
 
 
@@ -606,6 +616,7 @@ def city_transition_flows(spark: SparkSession, folder: str) -> DataFrame:
 # --- predictions ---------------------------------------------------------------------
 
 LIKE_MODEL_CUTOFF = dt.date(2022, 5, 25)
+CHURN_DATE = dt.date(2022, 5, 3)
 SEGMENTS = 8
 
 
@@ -614,6 +625,11 @@ def like_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.like_probability(events(spark, folder), LIKE_MODEL_CUTOFF, RUN_DATE)
 
 
+def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each user active in the last 28 days is to fall silent in the next 28."""
+    return churn.churn_risk(events(spark, folder), CHURN_DATE, MONTH_DEPTH)
+
+
 def next_city_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's most likely next city, from everyone's and their own city transitions."""
     return predictions.next_city(_visits(spark, folder))
@@ -682,9 +698,14 @@ def daily_marts_run(spark: SparkSession, folder: str) -> DataFrame:
     Each finished step records its report row in a ledger next to the marts.
     A run that stopped part way is simply started again: finished steps are
     skipped, and an unfinished step rewrites its own partitions from scratch,
-    so nothing is duplicated or left half written.
+    so nothing is duplicated or left half written.  A ledger holds for one state
+    of the log, the raw feed and the verified tags; when they change, all steps run.
     """
-    ledger = os.path.join(lake_root(spark, folder), "runs", f"daily-{BATCH_DATE.isoformat()}")
+    state = " ".join(
+        sinks.files_state(spark, lake.table_path(folder, name)) for name in (lake.FEED_EVENTS, lake.RAW_EVENT_LINES, lake.TAGS_VERIFIED)
+    )
+    digest = hashlib.sha1(state.encode()).hexdigest()[:12]
+    ledger = os.path.join(lake_root(spark, folder), "runs", f"daily-{BATCH_DATE.isoformat()}-{digest}")
     for name, run_date, depth, step in daily_steps():
         done = os.path.join(ledger, name)
         if sinks.path_exists(spark, os.path.join(done, "_SUCCESS")):
@@ -694,6 +715,17 @@ def daily_marts_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REPORT).parquet(*[os.path.join(ledger, name) for name, *_ in daily_steps()])
 
 
+def consecutive_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily runs of all delivered batches, one after another; returns the connection mart of every run date."""
+    later = lake.read_table(spark, folder, lake.RAW_EVENT_BATCHES).select("batch_date", "event_type", "line")
+    lines = raw_lines(spark, folder).select(F.lit(BATCH_DATE).alias("batch_date"), "event_type", "line").unionByName(later)
+    root = os.path.join(lake_root(spark, folder), "consecutive_runs")
+    log = lake.table_path(folder, lake.FEED_EVENTS)
+    days = runs.run_batches(spark, log, lines, verified(spark, folder), root, SHORT_DEPTH, SHORT_THRESHOLD)
+    stored = sinks.read_back(spark, runs.mart_path(root, "connection_interests", SHORT_DEPTH))
+    return stored.where(F.col("date").isin(days)).select("user_id", "date", *connections.DIRECT_SLOTS, *connections.SUB_SLOTS)
+
+
 # --- streams -------------------------------------------------------------------------
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmarts import schemas
 from eventmarts.sources import raw
 from eventmarts.sources.lake import as_date, read_events
-from eventmarts.sources.sinks import is_complete, mark_complete, partition_path, remove_own_folder
+from eventmarts.sources.sinks import partition_path, remove_own_folder
 
 
 def _staging(root: str) -> str:
@@ -37,13 +37,28 @@ def write_days(flat: DataFrame, root: str) -> None:
     )
 
 
-def ensure_log(events: DataFrame, root: str) -> str:
-    """Store ``events`` (flat) as the curated log at ``root`` unless it is already there."""
-    spark = events.sparkSession
-    if not is_complete(spark, root):
-        write_days(events.select(*schemas.FLAT_NAMES), root)
-        mark_complete(spark, root)
-    return root
+def replace_days(flat: DataFrame, root: str, days: list[dt.date]) -> None:
+    """Make ``flat`` the whole content of ``days`` in the log at ``root``; other days stay.
+
+    ``flat`` may be read from the same days: it is written to a staging folder first.
+    """
+    spark = flat.sparkSession
+    staging = _staging(root)
+    write_days(flat, staging)
+    stored = spark.read.parquet(staging)
+    for day in days:
+        _write_day(stored.where(F.col("date") == F.lit(day)), root, day)
+    remove_own_folder(spark, staging)
+
+
+def _write_day(stored: DataFrame, root: str, day: dt.date) -> None:
+    (
+        stored.drop("date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # also event types that the day no longer has
+        .partitionBy("event_type")
+        .parquet(partition_path(root, day))
+    )
 
 
 def ingest_day(lines: DataFrame, date: str | dt.date, log_root: str, rejects_root: str) -> None:
@@ -56,23 +71,16 @@ def ingest_day(lines: DataFrame, date: str | dt.date, log_root: str, rejects_roo
     day = as_date(date)
     parsed = raw.parse_lines(lines)
     raw.rejects(parsed).write.mode("overwrite").parquet(partition_path(rejects_root, day))
-    valid = raw.events_of_day(parsed, day)
-    (
-        raw.to_stored(valid)
-        .drop("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")  # also event types that the day no longer has
-        .partitionBy("event_type")
-        .parquet(partition_path(log_root, day))
-    )
+    _write_day(raw.to_stored(raw.events_of_day(parsed, day)), log_root, day)
 
 
-def merge_late(lines: DataFrame, log_root: str, rejects_root: str) -> list[dt.date]:
+def merge_late(lines: DataFrame, log_root: str, rejects_root: str, log: DataFrame | None = None) -> list[dt.date]:
     """Upsert every valid line into the stored day of its own ``ts``; return the days touched.
 
     Stored rows stay as they are, with their own repeats; a raw row is added
     unless an identical row is already stored for its day (set difference,
-    which compares NULLs as equal).  Only the touched days are rewritten.
+    which compares NULLs as equal).  Only the touched days are rewritten.  The
+    stored rows are those at ``log_root``, or those of ``log`` when given.
     Rejects of a merge belong to no day: their ``date`` is NULL.
     """
     spark = lines.sparkSession
@@ -83,21 +91,17 @@ def merge_late(lines: DataFrame, log_root: str, rejects_root: str) -> list[dt.da
     days = sorted(r["date"] for r in valid.select("date").distinct().collect())
     if not days:
         return []
-    stored = read_events(spark, log_root).select(*schemas.FLAT_NAMES).where(F.col("date").isin(days))
-    fresh = valid.subtract(stored)
-    staging = _staging(log_root)
-    write_days(stored.unionByName(fresh), staging)
-    write_days(read_events(spark, staging).select(*schemas.FLAT_NAMES), log_root)
-    remove_own_folder(spark, staging)
+    log = read_events(spark, log_root) if log is None else log
+    stored = log.select(*schemas.FLAT_NAMES).where(F.col("date").isin(days))
+    replace_days(stored.unionByName(valid.subtract(stored)), log_root, days)
     return days
 
 
-def deduplicate_partition(spark: SparkSession, log_root: str, date: str | dt.date) -> None:
-    """Keep every distinct row of one stored day exactly once; other days stay as they are."""
+def deduplicate_partition(spark: SparkSession, log_root: str, date: str | dt.date, log: DataFrame | None = None) -> None:
+    """Keep every distinct row of one stored day exactly once; other days stay as they are.
+
+    The rows are those at ``log_root``, or those of ``log`` when given.
+    """
     day = as_date(date)
-    stored = read_events(spark, log_root).where(F.col("date") == F.lit(day)).select(*schemas.FLAT_NAMES)
-    staging = _staging(log_root)
-    write_days(stored.distinct(), staging)
-    compacted = read_events(spark, staging).select(*schemas.FLAT_NAMES)
-    write_days(compacted, log_root)
-    remove_own_folder(spark, staging)
+    log = read_events(spark, log_root) if log is None else log
+    replace_days(log.where(F.col("date") == F.lit(day)).select(*schemas.FLAT_NAMES).distinct(), log_root, [day])

@@ -19,8 +19,10 @@ from eventmarts import schemas
 # Names of the tables in a folder of Parquet tables.
 FEED_EVENTS = "feed_events"
 RAW_EVENT_LINES = "raw_event_lines"
+RAW_EVENT_BATCHES = "raw_event_batches"
 TAGS_VERIFIED = "tags_verified"
 CITIES = "cities"
+CITY_REGIONS = "city_regions"
 USERS = "users"
 CHANNELS = "channels"
 CHANNEL_ADMINS = "channel_admins"

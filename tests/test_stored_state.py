@@ -119,3 +119,32 @@ def test_segments_keep_users_without_tags_or_position(spark):
     counts = spark.createDataFrame([(u, t, 3) for u in range(20) for t in ("Art", "art")], "user_id long, tag string, count long")
     where = spark.createDataFrame([(u, float(u), float(u)) for u in range(10, 30)], "user_id long, lat double, lon double")
     assert predictions.interest_segments(counts, where, k=3).select("user_id").distinct().count() == 30
+
+
+def test_marts_follow_a_changed_log(spark, source, scratch):
+    for name in ("tags_verified", "raw_event_lines"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), source)
+    log = spark.read.parquet(data_dir("sf0.001") + "/feed_events.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    before = rows(jobs.connection_interests_d7(spark, source))
+    merged, compacted = rows(jobs.merge_late_raw_events(spark, source)), rows(jobs.deduplicate_event_partition(spark, source))
+    report = {r.step: r.rows_written for r in jobs.daily_marts_run(spark, source).collect()}
+    # Likes become dislikes and the other way round, the last day loses its reactions, and a raw line comes again with another id.
+    kind = F.when(F.col("event.reaction_type") == "like", "dislike").when(F.col("event.reaction_type") == "dislike", "like")
+    changed = log.withColumn("event", F.col("event").withField("reaction_type", F.coalesce(kind, "event.reaction_type")))
+    _replace(spark, source, "feed_events", changed.where("not (date = '2022-05-31' and event_type = 'reaction')"))
+    lines = spark.read.parquet(data_dir("sf0.001") + "/raw_event_lines.parquet")
+    new = '{"ts":"2022-06-01 10:00:00.000000","event":{"message_id":1,"message_from":2}}'
+    _replace(spark, source, "raw_event_lines", lines.unionByName(spark.createDataFrame([("message", new)], lines.schema)))
+    fresh = os.path.join(scratch, "fresh")
+    os.mkdir(fresh)
+    for name in ("feed_events", "tags_verified", "raw_event_lines"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), fresh)
+    after = rows(jobs.connection_interests_d7(spark, source))
+    assert after != before and after == rows(jobs.connection_interests_d7(spark, fresh))
+    again = rows(jobs.merge_late_raw_events(spark, source))
+    assert again != merged and again == rows(jobs.merge_late_raw_events(spark, fresh))
+    again = jobs.deduplicate_event_partition(spark, source)
+    assert rows(again) != compacted and again.where("event_type = 'reaction'").count() == 0
+    second = {r.step: r.rows_written for r in jobs.daily_marts_run(spark, source).collect()}
+    assert second["ingest_raw_events_day"] == report["ingest_raw_events_day"] + 1
