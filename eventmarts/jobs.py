@@ -36,6 +36,7 @@ SHORT_DEPTH, MONTH_DEPTH, LONG_DEPTH = 7, 28, 84
 SHORT_THRESHOLD, LONG_THRESHOLD = 100, 1000
 HOME_MIN_DAYS = 27
 NEARBY_KM = 1.0
+RECOMMENDATION_RUNS = dt.date(2022, 3, 7), dt.date(2022, 5, 23)
 
 
 # --- inputs -----------------------------------------------------------------
@@ -567,6 +568,11 @@ def zone_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
     return lake.scan_mart(spark, root, RUN_DATE).drop("date")
 
 
+def regional_activity_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly activity per region, per country and in all, with distinct active users on each level."""
+    return geo.regional_activity(_located_events(spark, folder), lake.read_table(spark, folder, lake.CITY_REGIONS))
+
+
 def leading_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The leading city by messages, likes, subscriptions and registrations."""
     return geo.leading_cities(_located_events(spark, folder))
@@ -591,6 +597,11 @@ def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_back(spark, leaf).select("user_left", "user_right", "processed_dttm", "zone_id", "local_time")
 
 
+def friend_recommendation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Monday: recommended pairs, those not recommended before, and those that then wrote to each other."""
+    return geo.recommendation_outcomes(events(spark, folder), _located_messages(spark, folder), *RECOMMENDATION_RUNS, NEARBY_KM)
+
+
 def channel_reach_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and city: subscribers who currently live there."""
     return geo.channel_reach_by_city(events(spark, folder), _located_messages(spark, folder), RUN_DATE)

@@ -12,6 +12,8 @@ points that are far apart.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,17 +30,18 @@ def _cells(points: DataFrame, side_km: float) -> DataFrame:
     )
 
 
-def pairs_within(points: DataFrame, radius_km: float = 1.0, id_col: str = "user_id") -> DataFrame:
+def pairs_within(points: DataFrame, radius_km: float = 1.0, id_col: str = "user_id", within: Sequence[str] = ()) -> DataFrame:
     """``(left_id, right_id, distance_km)`` for every pair with left < right within the radius.
 
     ``points`` holds ``id_col``, ``lat`` and ``lon`` (NULL positions are ignored).
+    With ``within``, only points with equal values there are paired, and the result has these columns too.
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be positive")
-    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(id_col, "lat", "lon")
+    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(id_col, "lat", "lon", *within)
     cells = _cells(pts, radius_km)
     left = cells.select(
-        F.col(id_col).alias("left_id"), F.col("lat").alias("lat_l"), F.col("lon").alias("lon_l"), "cx", "cy", "cz"
+        F.col(id_col).alias("left_id"), F.col("lat").alias("lat_l"), F.col("lon").alias("lon_l"), "cx", "cy", "cz", *within
     )
     offsets = F.array(
         *[
@@ -55,6 +58,7 @@ def pairs_within(points: DataFrame, radius_km: float = 1.0, id_col: str = "user_
         "cx",
         "cy",
         "cz",
+        *within,
         F.explode(offsets).alias("o"),
     ).select(
         "right_id",
@@ -63,7 +67,8 @@ def pairs_within(points: DataFrame, radius_km: float = 1.0, id_col: str = "user_
         (F.col("cx") + F.col("o.dx")).alias("cx"),
         (F.col("cy") + F.col("o.dy")).alias("cy"),
         (F.col("cz") + F.col("o.dz")).alias("cz"),
+        *within,
     )
-    joined = left.join(right, ["cx", "cy", "cz"]).where(F.col("left_id") < F.col("right_id"))
+    joined = left.join(right, ["cx", "cy", "cz", *within]).where(F.col("left_id") < F.col("right_id"))
     dist = haversine_km("lat_l", "lon_l", "lat_r", "lon_r")
-    return joined.select("left_id", "right_id", dist.alias("distance_km")).where(F.col("distance_km") <= F.lit(radius_km))
+    return joined.select(*within, "left_id", "right_id", dist.alias("distance_km")).where(F.col("distance_km") <= F.lit(radius_km))

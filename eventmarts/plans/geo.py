@@ -218,6 +218,31 @@ def zone_activity(located: DataFrame) -> DataFrame:
     )
 
 
+def regional_activity(located: DataFrame, regions: DataFrame) -> DataFrame:
+    """Monthly activity per region, country and in all, with distinct active users on each level.
+
+    ``regions`` names the country and region of a ``city_id``; they are NULL for
+    a city without a row and count as a country and region of their own.
+    """
+    located = located.select("event_type", "date", "ts", "zone_id", "city", "actor")
+    first = registrations(located).select(F.lit("registration").alias("event_type"), "date", "zone_id", F.lit(None).cast("long").alias("actor"))
+    places = regions.select(F.col("city_id").alias("zone_id"), "country", "region")
+    rows = located.select("event_type", "date", "zone_id", "actor").unionByName(first).join(places, "zone_id", "left")
+    kinds = {"messages": "message", "reactions": "reaction", "subscriptions": "subscription", "registrations": "registration"}
+    # Counted per user first, so that the levels only copy one row per user, month and region.
+    users = rows.groupBy(month_start("date").alias("month"), "country", "region", "actor").agg(
+        *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in kinds.items()]
+    )
+    month, country, region = F.col("month"), F.col("country"), F.col("region")
+    levels = users.groupingSets([[month, country, region], [month, country], [month]], month, country, region).agg(
+        (F.grouping("region") + F.grouping("country")).alias("up"),
+        *[F.sum(name).cast("bigint").alias(name) for name in kinds],
+        F.count_distinct("actor").alias("active_users"),
+    )
+    level = F.element_at(F.array(F.lit("region"), F.lit("country"), F.lit("all")), F.col("up").cast("int") + 1)
+    return levels.select("month", level.alias("level"), "country", "region", *kinds, "active_users")
+
+
 def leading_cities(located: DataFrame) -> DataFrame:
     """The city leading by messages, likes, subscriptions and registrations; ties to the lowest id."""
     per_city = located.groupBy("zone_id").agg(
@@ -333,6 +358,46 @@ def friend_recommendations(
     )
 
 
+def recommendation_outcomes(events: DataFrame, located: DataFrame, first: dt.date, last: dt.date, radius_km: float = 1.0) -> DataFrame:
+    """What came of the weekly friend recommendations: ``run_date, recommended, new_pairs, contacted``.
+
+    Runs are a week apart, from ``first`` to ``last``, and each recommends what
+    ``friend_recommendations`` does as of the day before.  All runs are found in one
+    pass: a user's position holds from its day until the next one, a subscription and
+    a first contact from their day on.  ``contacted`` pairs write to each other in the
+    week after the run, ``new_pairs`` were in no earlier run.
+    """
+    runs = located.sparkSession.range((last - first).days // 7 + 1).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("run_date"))
+    order = F.struct("ts", "message_id", (-F.col("lat")).alias("nlat"), (-F.col("lon")).alias("nlon"), "lat", "lon")
+    daily = located.where(F.col("date") < F.lit(last)).groupBy("user_id", "date").agg(F.max(order).alias("p"))
+    following = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    # The first run after the position's day, and every week until a later position replaces it.
+    start = F.date_add(F.lit(first), (F.greatest(F.lit(0), F.floor(F.date_diff("date", F.lit(first)) / 7) + 1) * 7).cast("int"))
+    end = F.least(F.coalesce("following", F.lit(last)), F.lit(last))
+    spans = daily.withColumn("following", following).select("user_id", "p.lat", "p.lon", start.alias("start"), end.alias("end")).where("start <= end")
+    placed = spans.select("user_id", "lat", "lon", F.explode(F.sequence("start", "end", F.expr("interval 7 days"))).alias("run_date"))
+    near = pairs_within(placed, radius_km, within=["run_date"]).select("run_date", F.col("left_id").alias("a"), F.col("right_id").alias("b"))
+    joined = (
+        events.where((F.col("event_type") == "subscription") & F.col("user").isNotNull() & F.col("subscription_channel").isNotNull())
+        .groupBy(F.col("user").alias("user_id"), F.col("subscription_channel").alias("channel_id"))
+        .agg(F.min("date").alias("since"))
+    )
+    of_a = joined.select(F.col("user_id").alias("a"), "channel_id", F.col("since").alias("a_since"))
+    of_b = joined.select(F.col("user_id").alias("b"), "channel_id", F.col("since").alias("b_since"))
+    both = near.join(of_a, "a").where("a_since < run_date").join(of_b, ["b", "channel_id"]).where("b_since < run_date")
+    wrote = events.where((F.col("event_type") == "message") & F.col("message_from").isNotNull() & F.col("message_to").isNotNull())
+    pair = [F.least("message_from", "message_to").alias("a"), F.greatest("message_from", "message_to").alias("b")]
+    contacts = wrote.groupBy(*pair).agg(F.min("date").alias("met"))
+    found = both.select("run_date", "a", "b").distinct().join(contacts, ["a", "b"], "left").where("met is null or met >= run_date")
+    found = found.withColumn("earliest", F.min("run_date").over(Window.partitionBy("a", "b")))
+    counts = found.groupBy("run_date").agg(
+        F.count("*").alias("recommended"),
+        F.count_if(F.col("earliest") == F.col("run_date")).alias("new_pairs"),
+        F.count_if(F.col("met") < F.date_add("run_date", 7)).alias("contacted"),
+    )
+    return runs.join(counts, "run_date", "left").fillna(0)
+
+
 __all__ = [
     "as_date",
     "channel_reach_by_city",
@@ -350,6 +415,8 @@ __all__ = [
     "located_events",
     "located_messages",
     "nearby_user_pairs",
+    "recommendation_outcomes",
+    "regional_activity",
     "registrations",
     "travel_history",
     "user_geo_mart",

@@ -19,6 +19,7 @@ TABLES = (
     "chat_groups",
     "tags_verified",
     "cities",
+    "city_regions",
 )
 
 
