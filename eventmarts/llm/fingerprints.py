@@ -4,20 +4,19 @@ A document is a multiset of paragraphs (lines).  Each has a wide vector of hashe
 numbers, and the vectors are summed modulo powers of two: the order of paragraphs
 does not matter, and adding or removing one adds or subtracts its vector.  The
 first numbers are hashes of the whole paragraph and tell documents apart.  The
-others count its sentences in hashed cells, so documents that share sentences
-have correlated fingerprints.
+others count short pieces of its sentences in hashed cells, so documents that share
+some text have correlated fingerprints.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmarts.session import materialize
-
 LANES = 4  # of 32 bits, from whole paragraphs
 CELLS, CELL_BITS, CELLS_PER_NUMBER = 96, 20, 3
 NUMBERS = CELLS // CELLS_PER_NUMBER
+PIECE = "[^.!?]{1,24}[.!?]*"  # counted from the beginning of a sentence, so an insertion moves no other sentence
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -26,15 +25,17 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     The keys must tell the rows apart.
     """
     lines = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("paragraph"))
-    # The first piece of a paragraph carries the hashes of the whole.
-    pieces = lines.select(
+    # From here on there are only hashes, however long a paragraph is.
+    hashed = lines.select(
         *keys,
         F.xxhash64("paragraph", F.lit(1)).alias("a"),
         F.xxhash64("paragraph", F.lit(2)).alias("b"),
-        F.posexplode(F.split("paragraph", r"[.!?] ")).alias("place", "sentence"),
-    ).withColumn("cell", F.when(F.col("sentence") != "", F.pmod(F.xxhash64("sentence"), F.lit(CELLS))))
+        F.transform(F.regexp_extract_all("paragraph", F.lit(PIECE), F.lit(0)), lambda piece: F.pmod(F.xxhash64(piece), F.lit(CELLS))).alias("cells"),
+    )
+    # The first piece of a paragraph, or the lack of any, carries the hashes of the whole.
+    pieces = hashed.select(*keys, "a", "b", F.posexplode_outer("cells").alias("place", "cell"))
     halves = [h for c in ("a", "b") for h in (F.col(c).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(c, 32))]
-    lanes = [F.sum(F.when(F.col("place") == 0, h).otherwise(0)) for h in halves]
+    lanes = [F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, h).otherwise(0)) for h in halves]
     counts = [
         F.sum(
             F.when(F.col("cell") == CELLS_PER_NUMBER * n, 1)
@@ -63,14 +64,17 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two documents are by their fingerprints: 1 if equal, else the correlation of the sentence counts, 0 at least."""
+    """How alike two documents are by their fingerprints: 1 if equal, else the correlation of the counts of pieces, 0 at least.
+
+    Logarithms keep one piece that is repeated over and over from outweighing the others.
+    """
     mask = (1 << CELL_BITS) - 1
 
     def cells(fingerprint: Column) -> Column:
         return F.flatten(
             F.transform(
                 F.slice(fingerprint, LANES + 1, NUMBERS),
-                lambda x: F.array(*[F.shiftright(x, k * CELL_BITS).bitwiseAND(mask).cast("double") for k in range(CELLS_PER_NUMBER)]),
+                lambda x: F.array(*[F.log1p(F.shiftright(x, k * CELL_BITS).bitwiseAND(mask)) for k in range(CELLS_PER_NUMBER)]),
             )
         )
 
@@ -83,33 +87,3 @@ def likeness(a: Column, b: Column) -> Column:
     x, y = cells(a), cells(b)
     scale = F.sqrt(product(x, x) * product(y, y))
     return F.when(a == b, 1.0).when(scale > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), product(x, y) / scale))).otherwise(0.0)
-
-
-def with_next(docs: DataFrame, block_ids: int = 1024) -> DataFrame:
-    """``(doc_id, text, next_id, next_text)``: each document with the next in descending order of ``doc_id``.
-
-    The first follows the last.  Ids are cut into blocks of ``block_ids`` numbers,
-    so a block holds at most that many documents; each block also gets a copy of
-    the first document of the following one.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    block = F.floor(F.col("doc_id") / block_ids)
-    firsts = docs.select("doc_id", block.alias("block")).groupBy("block").agg(F.max("doc_id").alias("doc_id"))
-    order = Window.orderBy(F.desc("block"))  # one row per block of ids
-    firsts = materialize(
-        firsts.select(
-            "doc_id", F.coalesce(F.lag("block").over(order), F.min("block").over(Window.partitionBy())).alias("also_in")
-        ),
-        "first-documents",
-    )
-    placed = docs.join(firsts, "doc_id", "left").select(
-        "doc_id",
-        "text",
-        F.posexplode(F.filter(F.array(block, "also_in"), lambda b: b.isNotNull())).alias("copy", "block"),
-    )
-    w = Window.partitionBy("block").orderBy("copy", F.desc("doc_id"))
-    return (
-        placed.select("doc_id", "text", "copy", F.lead("doc_id").over(w).alias("next_id"), F.lead("text").over(w).alias("next_text"))
-        .where("copy = 0")
-        .drop("copy")
-    )

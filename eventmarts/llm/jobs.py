@@ -22,7 +22,6 @@ from eventmarts.llm import (
     toxicity,
     url_rules,
 )
-from eventmarts.session import materialize
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,37 +101,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paragraph_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are.
-
-    In the edited copy, the second half of the characters gives way to the
-    beginning of the next document in descending order of ``doc_id`` (the first
-    follows the last).  ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, and ``near_edited`` and ``near_next``, the likeness to
-    the edited copy and to the next document.
-    """
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(
-        F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half)
-    )
-    texts = fingerprints.with_next(_documents(spark, folder)).select(
-        "doc_id",
-        F.explode(F.array(F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), edited.alias("text")))).alias("t"),
-        "next_id",
-    ).select("doc_id", "next_id", "t.*", F.char_length("t.text").cast("long").alias("n_chars"), F.sha2("t.text", 256).alias("sha256"))
-    keys = ["doc_id", "next_id", "edited", "n_chars", "sha256"]
-    found = materialize(fingerprints.fingerprints(texts, keys), "fingerprints")
-    own = found.where("not edited").select("doc_id", "next_id", "n_chars", "fingerprint")
-    changed = found.where("edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("fingerprint").alias("other"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
-    return own.join(changed, "doc_id").join(following, "next_id").select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
-        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
-    )
+    """``doc_id`` and ``fingerprint`` (hexadecimal) of every document."""
+    found = fingerprints.fingerprints(_documents(spark, folder), ["doc_id"])
+    return found.select("doc_id", fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"))
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:

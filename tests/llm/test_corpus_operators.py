@@ -230,14 +230,16 @@ def test_fingerprints_ignore_order_and_add_up(spark, make_docs, prose):
     assert got["same"] == 1 and got["part"] > 0.4 > got["other"] >= 0
 
 
-def test_next_document_in_descending_order(spark):
-    ids = [*range(5), 1023, 1024, 5000, 10**12, -3]
-    docs = spark.createDataFrame([(i, f"t{i}" if i else None) for i in ids], "doc_id long, text string")
-    found = by_id(fingerprints.with_next(docs), "next_id", "next_text")
-    order = sorted(ids, reverse=True)
-    assert found == {i: (j, f"t{j}" if j else "") for i, j in zip(order, order[1:] + order[:1])}
-    one = fingerprints.with_next(docs.where("doc_id = 1")).collect()
-    assert [tuple(r) for r in one] == [(1, "t1", 1, "t1")]
+def test_half_a_text_is_half_alike_also_on_one_long_line(spark, prose):
+    line = " ".join(prose(12)[:-1] for _ in range(60_000))  # no sentence ends; some megabytes
+    texts = [line, line[: len(line) // 2] + line[::-1][: len(line) // 2], "x" * 400 + "y" * 400, "x" * 400 + "z" * 400]
+    short = prose(30)[:-1]
+    texts += [short, short[: len(short) // 2] + " " + prose(15), "漢字仮名交じり文" * 9 + "一二三四五" * 14, "漢字仮名交じり文" * 9 + "六七八九十" * 14]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = by_id(fingerprints.fingerprints(docs, ["doc_id"]), "fingerprint")
+    pairs = spark.createDataFrame([(i, found[i], found[i + 1]) for i in range(0, len(texts), 2)], "i long, a array<long>, b array<long>")
+    alike = by_id(pairs.select("i", fingerprints.likeness(pairs.a, pairs.b).alias("alike")), "alike")
+    assert all(0.2 < x < 0.9 for x in alike.values()), alike
 
 
 def test_backoff_scores_match_counting(make_docs, prose):
