@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 
 from eventmarts import runs, schemas
 from eventmarts.plans import activity, channels, churn, communities, connections, geo, graph, interests, predictions, quality, sketches, tags
-from eventmarts.sources import ingest, lake, reference, sinks
+from eventmarts.sources import ingest, lake, raw, reference, sinks
 from eventmarts.operators.visits import city_visits
-from eventmarts.session import lake_root
+from eventmarts.session import lake_root, materialize
 from eventmarts.streaming import jobs as streams
 
 # The configured schedule: run dates, windows and thresholds of each mart.
@@ -309,6 +309,11 @@ def contact_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.contact_communities(events(spark, folder), RUN_DATE)
 
 
+def channel_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each user, the ten public channels that most of their contacts subscribe to and they don't."""
+    return graph.channel_recommendations(events(spark, folder), lake.read_table(spark, folder, lake.CHANNELS), RUN_DATE)
+
+
 def user_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of users over who likes whose messages."""
     return graph.influence_rank(events(spark, folder), RUN_DATE)
@@ -375,6 +380,18 @@ def deduplicate_event_partition(spark: SparkSession, folder: str) -> DataFrame:
     return flat(lake.read_events(spark, root).where(F.col("date") == F.lit(RUN_DATE)))
 
 
+def erase_deleted_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log without the rows that name a deleted account; only days with such rows are stored anew."""
+    log = flat(events(spark, folder))
+    deleted = lake.read_table(spark, folder, lake.USERS).where("status = 'deleted'")
+    root = os.path.join(lake_root(spark, folder), "erased_events")
+    days = ingest.erase_accounts(deleted, root, log)
+    if not days:
+        return log
+    erased = lake.read_events(spark, root).where(F.col("date").isin(days))
+    return log.where(~F.col("date").isin(days)).unionByName(flat(erased))
+
+
 def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality counts per day and event type."""
     return quality.event_quality_report(events(spark, folder))
@@ -568,6 +585,22 @@ def zone_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
     return lake.scan_mart(spark, root, RUN_DATE).drop("date")
 
 
+def zone_mart_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly figures of the zone mart that change once all delivered lines are in the log; stores the corrected mart.
+
+    Only the late events are labelled with their city; the others are read from the enriched table.
+    """
+    late = raw.valid_events(raw.parse_lines(delivered_lines(spark, folder))).where(F.col("date") <= F.lit(RUN_DATE))
+    late = materialize(late, "late-events")
+    days = [r["date"] for r in late.select("date").distinct().collect()]
+    fresh = late.subtract(flat(events(spark, folder)).where(F.col("date").isin(days)))
+    old = _located_events(spark, folder).select("event_type", "date", "ts", "zone_id", "city", "actor")
+    new = old.unionByName(geo.located_events(fresh, cities(spark, folder)).select(*old.columns))
+    root = mart_root(spark, folder, "zone_activity_restated")
+    sinks.write_date(geo.zone_activity(new), root, RUN_DATE)
+    return geo.changed_figures(geo.zone_activity(old), lake.scan_mart(spark, root, RUN_DATE))
+
+
 def regional_activity_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly activity per region, per country and in all, with distinct active users on each level."""
     return geo.regional_activity(_located_events(spark, folder), lake.read_table(spark, folder, lake.CITY_REGIONS))
@@ -726,10 +759,15 @@ def daily_marts_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REPORT).parquet(*[os.path.join(ledger, name) for name, *_ in daily_steps()])
 
 
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw lines with the day of their delivery: ``batch_date, event_type, line``."""
+    later = lake.read_table(spark, folder, lake.RAW_EVENT_BATCHES).select("batch_date", "event_type", "line")
+    return raw_lines(spark, folder).select(F.lit(BATCH_DATE).alias("batch_date"), "event_type", "line").unionByName(later)
+
+
 def consecutive_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The daily runs of all delivered batches, one after another; returns the connection mart of every run date."""
-    later = lake.read_table(spark, folder, lake.RAW_EVENT_BATCHES).select("batch_date", "event_type", "line")
-    lines = raw_lines(spark, folder).select(F.lit(BATCH_DATE).alias("batch_date"), "event_type", "line").unionByName(later)
+    lines = delivered_lines(spark, folder)
     root = os.path.join(lake_root(spark, folder), "consecutive_runs")
     log = lake.table_path(folder, lake.FEED_EVENTS)
     days = runs.run_batches(spark, log, lines, verified(spark, folder), root, SHORT_DEPTH, SHORT_THRESHOLD)

@@ -218,6 +218,17 @@ def zone_activity(located: DataFrame) -> DataFrame:
     )
 
 
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``month, week, zone_id, metric, old_value, new_value`` where two zone marts differ in a weekly figure.
+
+    A row that one of them lacks counts as zeros.
+    """
+    keys, metrics = ["month", "week", "zone_id"], ["week_message", "week_reaction", "week_subscription", "week_user"]
+    both = old.select(*keys, *metrics).join(new.select(*keys, *[F.col(m).alias(f"new_{m}") for m in metrics]), keys, "full").fillna(0)
+    values = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("old_value"), F.col(f"new_{m}").alias("new_value")) for m in metrics]
+    return both.select(*keys, F.inline(F.array(*values))).where("old_value <> new_value")
+
+
 def regional_activity(located: DataFrame, regions: DataFrame) -> DataFrame:
     """Monthly activity per region, country and in all, with distinct active users on each level.
 
@@ -400,6 +411,7 @@ def recommendation_outcomes(events: DataFrame, located: DataFrame, first: dt.dat
 
 __all__ = [
     "as_date",
+    "changed_figures",
     "channel_reach_by_city",
     "city_daily_active_users",
     "city_stays",

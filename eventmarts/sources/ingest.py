@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmarts import schemas
 from eventmarts.sources import raw
 from eventmarts.sources.lake import as_date, read_events
-from eventmarts.sources.sinks import partition_path, remove_own_folder
+from eventmarts.sources.sinks import list_partitions, partition_path, remove_own_folder
 
 
 def _staging(root: str) -> str:
@@ -45,9 +45,13 @@ def replace_days(flat: DataFrame, root: str, days: list[dt.date]) -> None:
     spark = flat.sparkSession
     staging = _staging(root)
     write_days(flat, staging)
-    stored = spark.read.parquet(staging)
-    for day in days:
-        _write_day(stored.where(F.col("date") == F.lit(day)), root, day)
+    if list_partitions(spark, staging):
+        write_days(read_events(spark, staging).select(*schemas.FLAT_NAMES), root)
+    nothing = raw.to_stored(flat.limit(0)).drop("date", "event_type")
+    for day in days:  # event types that a day no longer has
+        made = list_partitions(spark, partition_path(staging, day), "event_type")
+        for kind in set(list_partitions(spark, partition_path(root, day), "event_type")) - set(made):
+            nothing.write.mode("overwrite").parquet(os.path.join(partition_path(root, day), f"event_type={kind}"))
     remove_own_folder(spark, staging)
 
 
@@ -105,3 +109,24 @@ def deduplicate_partition(spark: SparkSession, log_root: str, date: str | dt.dat
     day = as_date(date)
     log = read_events(spark, log_root) if log is None else log
     replace_days(log.where(F.col("date") == F.lit(day)).select(*schemas.FLAT_NAMES).distinct(), log_root, [day])
+
+
+ACCOUNTS = ("message_from", "message_to", "reaction_from", "user")
+
+
+def erase_accounts(accounts: DataFrame, log_root: str, log: DataFrame | None = None) -> list[dt.date]:
+    """Remove every row that names one of ``accounts`` (``user_id``); return the days that held such rows.
+
+    Only those days are rewritten.  The rows are those at ``log_root``, or those of ``log`` when given.
+    """
+    spark = accounts.sparkSession
+    log = (read_events(spark, log_root) if log is None else log).select(*schemas.FLAT_NAMES)
+    gone = accounts.select("user_id").where("user_id is not null").distinct()
+    named = log.select("date", F.explode(F.array_distinct(F.array(*ACCOUNTS))).alias("user_id")).distinct()
+    days = sorted(r["date"] for r in named.join(gone, "user_id", "left_semi").select("date").distinct().collect())
+    if days:
+        kept = log.where(F.col("date").isin(days))
+        for column in ACCOUNTS:
+            kept = kept.join(gone.withColumnRenamed("user_id", column), column, "left_anti")
+        replace_days(kept.select(*schemas.FLAT_NAMES), log_root, days)
+    return days

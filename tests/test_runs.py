@@ -6,11 +6,11 @@ import datetime as dt
 import os
 
 import pytest
-from compare import compare, data_dir
+from compare import compare, data_dir, duckdb_rows
 from pyspark.sql import functions as F
 
 from eventmarts import jobs, oracle, runs
-from eventmarts.sources import raw, sinks
+from eventmarts.sources import ingest, raw, sinks
 
 FIRST = dt.date(2022, 6, 1)
 
@@ -64,3 +64,32 @@ def test_a_stopped_job_goes_on_and_only_changed_batches_run_again(spark, scratch
         assert len(sinks.list_partitions(spark, runs.mart_path(root, name, 7))) == 5
     rejects = spark.read.parquet(os.path.join(root, "rejects"))
     assert rejects.where("reason is null").count() == 0 and len(sinks.list_partitions(spark, os.path.join(root, "rejects"), "batch")) == 5
+
+
+def test_restated_figures_are_those_of_the_merged_log(spark, scratch, lake):
+    folder = data_dir("sf0.001")
+    found = {tuple(r)[:4]: (r.old_value, r.new_value) for r in jobs.zone_mart_restatement(spark, folder).collect()}
+    base = jobs.flat(jobs.events(spark, folder))
+    delivered = raw.valid_events(raw.parse_lines(jobs.delivered_lines(spark, folder)))
+    raw.to_stored(base.unionByName(delivered.subtract(base))).coalesce(1).write.parquet(f"{scratch}/log")
+    part = next(f for f in os.listdir(f"{scratch}/log") if f.endswith(".parquet"))
+    os.replace(f"{scratch}/log/{part}", f"{scratch}/feed_events.parquet")
+    os.symlink(f"{folder}/cities.parquet", f"{scratch}/cities.parquet")
+    marts = []
+    for source in (folder, scratch):
+        names, rows = duckdb_rows(source, oracle.sql("zone_activity_mart"))
+        marts.append({(*r[:3], m): r[names.index(m)] for r in rows for m in names if m.startswith("week_")})
+    old, new = marts
+    assert found and found == {k: (old.get(k, 0), new.get(k, 0)) for k in old | new if old.get(k, 0) != new.get(k, 0)}
+
+
+def test_erasing_rewrites_only_days_that_name_an_account(spark, scratch):
+    log = jobs.flat(jobs.events(spark, data_dir("sf0.001"))).where("date between '2022-05-01' and '2022-05-10'")
+    ingest.write_days(log, scratch)
+    quiet = log.groupBy(F.coalesce("message_from", "reaction_from", "user").alias("user_id")).agg(F.count("*").alias("n")).where("user_id is not null")
+    gone = quiet.orderBy("n", "user_id").limit(1)
+    before = {d: sorted(os.listdir(f"{scratch}/date={d}/event_type=message")) for d in sinks.list_partitions(spark, scratch)}
+    days = ingest.erase_accounts(gone, scratch)
+    after = {d: sorted(os.listdir(f"{scratch}/date={d}/event_type=message")) for d in before}
+    assert 0 < len(days) < 10 and {d for d in before if before[d] != after[d]} == set(map(str, days))
+    assert ingest.erase_accounts(gone, scratch) == []
