@@ -500,13 +500,18 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     known = sinks.read_states(spark, f"{root}-state")
     if known.get("log") != log:
         listed = sinks.list_partitions(spark, source)
-        if listed:
+        first = not listed and not sinks.path_exists(spark, root)
+        if first:
+            # Nothing to compare with: label everything, then take the states from the many files just written.
+            _write_enriched(spark, folder, root)
+            days = sinks.content_states(flat(sinks.read_back(spark, root)), "date")
+        elif listed:
             days = {d: sinks.files_state(spark, sinks.partition_path(source, d)) for d in listed}
         else:
             days = sinks.content_states(flat(events(spark, folder)), "date")
         days = {d: f"{towns} {state}" for d, state in days.items()}
         changed = sorted(lake.as_date(d) for d, state in days.items() if known.get(d) != state)
-        if changed:
+        if changed and not first:
             _write_enriched(spark, folder, root, changed if len(changed) < len(days) else None)
         known = {**days, "log": log}
         sinks.write_states(spark, f"{root}-state", known)
@@ -618,7 +623,8 @@ def user_last_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearby_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of users whose latest positions are at most 1 km apart."""
-    return geo.nearby_user_pairs(_located_messages(spark, folder), NEARBY_KM)
+    unlabelled = events(spark, folder).withColumns({c: F.lit(None) for c in geo.LABELS})  # no city is needed
+    return geo.nearby_user_pairs(geo.located_messages(unlabelled, None, RUN_DATE), NEARBY_KM)
 
 
 def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
