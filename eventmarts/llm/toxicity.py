@@ -93,8 +93,9 @@ def fit_toxicity(
     Fits on a sample of about ``sample_rows`` labelled documents, with the
     ``max_terms`` terms that tell most about the label by a chi-square test; the
     driver holds one number for each of these documents and terms.
-    Labels other than 0 and 1 are ignored.  Without any label every text scores
-    one half.
+    Labels other than 0 and 1 are ignored.  If no term is in three
+    labelled texts, every text scores the share of toxic ones, and one half
+    without any label.
     """
     labelled = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").alias("label"))
     sample = bounded_sample(labelled, labelled.count(), sample_rows)
@@ -130,7 +131,8 @@ def fit_toxicity(
     )
     known = np.sort(telling.term.to_numpy(np.int64).view(np.uint64))
     if not len(known):
-        return FactorizationMachine(known, 0.0, np.zeros(0), np.zeros((0, factors)))
+        share = (toxic + 0.5) / (rows + 1)
+        return FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, factors)))
     found = F.array_intersect("terms", F.lit(known.view(np.int64)))
     table = held.select("doc_id", "label", found.alias("terms")).toPandas().sort_values("doc_id")
     x = np.zeros((len(table), len(known)), np.float32)

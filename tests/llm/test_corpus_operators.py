@@ -306,6 +306,14 @@ def test_toxicity_learns_pairs_of_terms(spark, make_docs, prose):
     assert set(by_id(toxicity.score_toxicity(docs, no_labels), "score").values()) == {0.5}
 
 
+def test_toxicity_without_frequent_terms_is_the_share_of_toxic_texts(spark, make_docs):
+    docs = make_docs([f"{chr(97 + i) * 9}" for i in range(8)])
+    for toxic in (0, 1):
+        labels = spark.createDataFrame([(i, toxic) for i in range(8)], "doc_id long, toxic int")
+        scores = set(by_id(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), "score").values())
+        assert len(scores) == 1 and abs(scores.pop() - toxic) < 0.1
+
+
 def test_pipeline_stages_keep_the_columns(spark, prose):
     import corpus_pipeline
 
