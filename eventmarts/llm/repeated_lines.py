@@ -1,10 +1,13 @@
 """Removing lines that recur across documents, by templates as in log parsing.
 
 A line goes down a tree of fixed depth: its number of words, its first words,
-then its remaining words in four stretches.  Words with digits are variable
-fields, and so is any one of the stretches: lines that agree on all else have the
-same template.  At least half of the words must be fixed for that.  Other lines,
-such as table rows and timestamps, are data: only equal ones share a template.
+then its remaining words in four stretches.  Equal lines have the same template.
+Words with digits are variable fields, and so is any one of the stretches: lines
+that agree on all else, half of the words at least, share a template as well.
+
+Two equal lines are a repeat, but two lines that differ in a field may state two
+facts.  Such a template is boilerplate only if many texts have it, or if it is as
+long as a whole passage.
 """
 
 from __future__ import annotations
@@ -38,8 +41,11 @@ def _marks(words: Words, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[at[1:]] - total[at[:-1]]
 
 
-def _templates(min_words: int, min_variable: int):
-    """The templates of each text's lines, and the number of the line each belongs to."""
+def _templates(min_words: int, min_variable: int, passage_words: int):
+    """The templates of each text's lines, and the number of the line each belongs to.
+
+    Odd templates are those that only many texts make boilerplate.
+    """
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         words = word_arrays(part.column("text"))
@@ -60,13 +66,21 @@ def _templates(min_words: int, min_variable: int):
         whole = total[at + count] - total[at]
         n_fixed = fixed[at + count] - fixed[at]
         equal = exact[at + count] - exact[at] + _marks(words, starts, first)
-        plain = (n_fixed == count) | ((2 * n_fixed >= count) & (count >= min_words))
-        found = [(mix(np.where(plain, whole, equal) + n), np.flatnonzero(count))]
+        few = (count < passage_words).astype(np.uint64)
+
+        def template(key: np.ndarray, kind: int, odd: np.ndarray | np.uint64) -> np.ndarray:
+            return mix(mix(key + n) + np.uint64(kind)) & ~np.uint64(1) | odd
+
+        fields = (n_fixed < count) & (2 * n_fixed >= count) & (count >= min_words)
+        found = [
+            (template(np.where(n_fixed == count, whole, equal), 0, np.uint64(0)), np.flatnonzero(count)),
+            (template(whole, 1, few), np.flatnonzero(fields)),
+        ]
         rest = np.maximum(count - LEADING, 0)
         for q in range(STRETCHES):
             a, b = (at + np.minimum(count, LEADING) + rest * x // STRETCHES for x in (q, q + 1))
             varies = (count >= min_variable) & (2 * (n_fixed - (fixed[b] - fixed[a])) >= count)
-            found.append((mix(mix(whole - (total[b] - total[a]) + n) + np.uint64(q + 1)), np.flatnonzero(varies)))
+            found.append((template(whole - (total[b] - total[a]), q + 2, few), np.flatnonzero(varies)))
         which = np.concatenate([w for _, w in found])
         keys = np.concatenate([k[w] for k, w in found])
         order = np.argsort(which, kind="stable")
@@ -90,37 +104,48 @@ def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([*map(one, text, lines)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 3, min_variable: int = 12) -> DataFrame:
-    """``docs`` without lines whose template recurs in another document; ``n_dropped`` counts them.
+def drop_repeated_lines(
+    docs: DataFrame, min_words: int = 3, min_variable: int = 12, min_texts: int = 50, passage_words: int = 50
+) -> DataFrame:
+    """``docs`` without lines whose template recurs in other documents; ``n_dropped`` counts them.
 
-    One text keeps its lines of a template, the one with the least hash, so
-    nothing is lost from the corpus.  Documents with equal texts count as one and
-    are treated alike; repeats within one document stay.
+    Lines that agree in every word, and in every sign if they have digits, recur
+    from two texts on.  Words with digits may vary in lines of ``min_words`` words
+    or more, and from ``min_variable`` words on also a quarter of a line, if
+    ``min_texts`` different texts have such a line, or two if it has
+    ``passage_words`` words.  At least half of the words must be fixed.
 
-    Words with digits may vary in lines of ``min_words`` words or more, and from
-    ``min_variable`` words on also a quarter of a line.  Shorter lines, and those
-    without enough fixed words, must agree in every word, and in every sign if they
-    have digits.  Lines without words, such as blank ones, stay, and so do NULL texts.
+    One text keeps its lines of a template, the one with the least hash.  So every
+    repeated wording stays once, while what the variable fields of boilerplate held
+    elsewhere goes.  Documents with equal texts count as one and are treated alike;
+    repeats within one document stay, and so do lines without words, such as blank
+    ones, and NULL texts.  Rows that share a ``doc_id`` lose the same line numbers.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    parsed = materialize(
-        with_text_columns(keyed, _templates(min_words, min_variable), FIELDS, keep_text=False), "line-templates"
-    )
+    compute = _templates(min_words, min_variable, passage_words)
+    parsed = materialize(with_text_columns(keyed, compute, FIELDS, keep_text=False), "line-templates")
     lines = parsed.select("doc_id", "text_key", F.explode(F.arrays_zip("templates", "lines")).alias("x")).select(
         "doc_id", "text_key", F.col("x.templates").alias("template"), F.col("x.lines").alias("line")
     )
-    common = (
+    needs_many = F.col("template").bitwiseAND(F.lit(1)) == 1
+    recurring = (
         lines.groupBy("template")
-        .agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"))
-        .where("owner != last")
+        .agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"), F.count("*").alias("n"))
+        .where((F.col("owner") != F.col("last")) & (~needs_many | (F.col("n") >= min_texts)))
         .select("template", "owner")
     )
-    repeated = (
-        lines.join(common, "template")
-        .where("text_key != owner")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("_lines"))
+    places = materialize(lines.join(recurring, "template"), "recurring-lines")
+    many = (
+        places.where(needs_many)
+        .select("template", "text_key")
+        .distinct()
+        .groupBy("template")
+        .count()
+        .where(F.col("count") >= min_texts)
+        .select("template")
     )
+    boilerplate = places.where(~needs_many).unionByName(places.where(needs_many).join(many, "template", "left_semi"))
+    repeated = boilerplate.where("text_key != owner").groupBy("doc_id").agg(F.collect_set("line").alias("_lines"))
     return (
         docs.drop("n_dropped")
         .join(repeated, "doc_id", "left")

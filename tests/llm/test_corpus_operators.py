@@ -161,7 +161,7 @@ def test_repeated_lines_go_from_all_texts_but_one(make_docs, prose):
     texts += ["\n".join([own[k][0], passage, own[k][1]]) for k in range(4)]
     texts += ["\n".join([own[4][0], " ".join(varied)]), "Page 17 of 20 printed\n" + own[5][0], own[6][0] + "\nPage 3 of 9 printed"]
     texts += ["\n".join([own[7][0], own[7][0]])] * 3
-    found = by_id(repeated_lines.drop_repeated_lines(make_docs(texts)), "text", "n_dropped")
+    found = by_id(repeated_lines.drop_repeated_lines(make_docs(texts), min_texts=2), "text", "n_dropped")
     n = len(ODD)
     assert [found[i][0] for i in range(n)] == ODD
     assert sum(found[i][1] for i in range(n, n + 5)) == 4 and sum(found[i][1] for i in (n + 5, n + 6)) == 1
@@ -172,6 +172,19 @@ def test_repeated_lines_go_from_all_texts_but_one(make_docs, prose):
     assert all(found[i] == (texts[i], 0) for i in range(n + 7, n + 10))  # equal texts count as one
 
 
+def test_facts_stay_and_footers_go(make_docs, prose):
+    report = "the company said on monday that its revenue for the past year had grown by {} per cent"
+    facts = [f"Born in {y} in Leeds" for y in (1901, 1955, 1988)] + [report.format(n) for n in ("ten", "twelve", "ninety")]
+    copies = [f"{prose(9)}\nSold for 5 pounds"] * 60 + [f"{prose(9)}\nSold for 7 pounds"]
+    footers = [f"{prose(9)}\nPage {k} of the yearly report" for k in range(200)]
+    texts = [f"{prose(9)}\n{fact}" for fact in facts] + copies
+    found = by_id(repeated_lines.drop_repeated_lines(make_docs([*texts, *footers])), "text", "n_dropped")
+    assert all(found[k] == (text, 0) for k, text in enumerate(texts))
+    left = [found[len(texts) + k] for k in range(200)]
+    assert sum(n for _, n in left) == 199
+    assert all(text == footers[k].split("\n")[0] for k, (text, n) in enumerate(left) if n)
+
+
 def test_rows_of_numbers_are_no_template(make_docs):
     # Made-up table rows, times and phone numbers.
     rows = ["12 34 56", "7 8 9", "-7 8 9", "7 8.9", "2024-01-02 10:00:00", "2024-01-03 11:30:05", "+1 555 0100 22", "+1 555 0199 37"]
