@@ -1,8 +1,9 @@
 """Finding licence statements in documents with a positional rare-word index.
 
-Every licence template is indexed by the place of its rarest word in the corpus.
-Documents look up those words, which gives places where a template may start, and
-the words there are compared with the template's; its key phrase must be complete.
+Every licence template is indexed by the places of its rarest words in the corpus.
+Documents look up the rarest word of each key phrase.  A place stays a candidate if
+another rare word of the template stands about as far from it as in the template;
+then the key phrase must be complete, and most other words near their places.
 """
 
 from __future__ import annotations
@@ -58,7 +59,16 @@ def _documents_with(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in per_word.collect()}  # at most one row per word of the vocabulary
 
 
-def scan_licences(docs: DataFrame, templates: list[Template] | None = None, least: float = 0.8) -> DataFrame:
+def _near(word: Column, distance: Column, slack: int) -> Column:
+    """Whether ``word`` stands in ``around`` at ``distance`` from the anchor, give or take ``slack`` words."""
+    middle = F.col("at") + distance
+    first = F.greatest(middle - slack, F.lit(0))
+    return F.array_contains(F.slice("around", first + 1, F.greatest(middle + slack + 1 - first, F.lit(0))), word)
+
+
+def scan_licences(
+    docs: DataFrame, templates: list[Template] | None = None, least: float = 0.8, slack: int = 4
+) -> DataFrame:
     """Licence statements of every document ``(doc_id, text)``.
 
     Returns ``doc_id``; ``n_words``; ``n_base``, the number of places where a
@@ -67,7 +77,8 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, leas
     ``labels``, the labels of the base phrases and of all templates found,
     sorted and joined by commas; and ``score``, the largest share of a template's
     words found in place, 0 without any.  A template counts from ``least`` on if
-    its key phrase is complete.  NULL and empty texts have no words.  Rows with the
+    its key phrase is complete.  Other words may be ``slack`` words off their
+    places, so added or missing words do no harm.  NULL and empty texts have no words.  Rows with the
     same ``doc_id`` give one row, with the places of all and the words of the longest.
     """
     templates = [*PHRASES, *STATEMENTS] if templates is None else templates
@@ -79,6 +90,9 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, leas
         # The anchor lies in the key phrase, so no complete statement is missed.
         at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
         anchor = min(range(at, at + len(key)), key=lambda i: known.get(words[i], 0))
+        others = sorted((i for i in range(len(words)) if i != anchor), key=lambda i: (known.get(words[i], 0), i))
+        # Of one more word than may be missing, each statement has at least one.
+        mates = others[: int((1 - least) * len(words) + 1e-9) + 1]
         anchors.add(words[anchor])
         entries.append(
             F.struct(
@@ -87,13 +101,16 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, leas
                 F.lit(t.label).alias("label"),
                 F.lit(t.base).alias("base"),
                 F.lit(anchor).alias("offset"),
+                F.array(
+                    *(F.struct(F.lit(words[i]).alias("word"), F.lit(i - anchor).alias("distance")) for i in mates)
+                ).alias("mates"),
                 F.array(*map(F.lit, words)).alias("expected"),
                 F.lit(at).alias("key_at"),
                 F.lit(len(key)).alias("key_words"),
             )
         )
     index = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
-    reach = max(len(t.text.split()) for t in templates)
+    reach = max(len(t.text.split()) for t in templates) + slack
     words = F.col("words")
     near = F.transform(
         words,
@@ -107,28 +124,23 @@ def scan_licences(docs: DataFrame, templates: list[Template] | None = None, leas
             ),
         ),
     )
-    start = F.col("place") - F.col("offset")
     looked_up = (
         docs.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
         .select("doc_id", F.size("words").alias("n_words"), F.array_compact(near).alias("near"))
         .select("doc_id", "n_words", F.explode_outer("near").alias("x"))
         .select("doc_id", "n_words", "x.*")
         .join(F.broadcast(index), F.col("word") == F.col("anchor"), "left")  # one row per template
-        .withColumn("start", start)
-        .withColumn(
-            "there",
-            F.when(
-                start >= 0,
-                F.transform(F.slice("around", F.greatest(start - F.col("from"), F.lit(0)) + 1, F.size("expected")), _lower),
-            ),
-        )
-    )
-    same = F.aggregate(
-        F.zip_with("there", "expected", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x
+        .withColumn("around", F.transform("around", _lower))
+        .withColumn("start", F.col("place") - F.col("offset"))
+        .withColumn("at", F.col("place") - F.col("from"))
     )
-    key = [F.slice(c, F.col("key_at") + 1, F.col("key_words")) for c in ("there", "expected")]
-    share = F.when(key[0] == key[1], same / F.size("expected"))
-    found = looked_up.withColumn("share", F.when(share >= least, share))
+    agree = F.exists("mates", lambda m: _near(m["word"], m["distance"], slack))
+    key_from = F.col("at") - F.col("offset") + F.col("key_at")
+    key = F.slice("around", F.greatest(key_from, F.lit(0)) + 1, F.col("key_words"))
+    complete = (key_from >= 0) & (key == F.slice("expected", F.col("key_at") + 1, F.col("key_words")))
+    in_place = F.filter("expected", lambda w, i: _near(w, i - F.col("offset"), slack))
+    share = F.when(agree & complete, F.size(in_place) / F.size("expected"))
+    found = looked_up.withColumn("share", share).withColumn("share", F.when(F.col("share") >= least, F.col("share")))
     base = F.col("base") & (F.col("share") == 1)
 
     def joined(labels: Column) -> Column:

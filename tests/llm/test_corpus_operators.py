@@ -61,6 +61,23 @@ def test_licence_places_match_a_word_by_word_search(make_docs, prose):
     assert found[len(ODD) + 2][5] == "mit" and found[len(ODD) + 3][5] == ""
 
 
+def test_changed_licence_statements_are_found(make_docs, prose):
+    # Made-up variants: words added, left out or replaced, at the edges of a text and within one.
+    texts = [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of this software",
+        prose(30) + " can redistribute it and/or modify it under the GNU General Public License as published by the"
+        " Free Software Foundation" + prose(9),
+        "Redistribution and use in source and binary forms, with or without any modification, are all permitted provided"
+        " that the following three conditions are met",
+        "Redistribution and use in source or binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met",
+        "permission is hereby granted free of charge " + prose(40),
+    ]
+    found = by_id(licences.scan_licences(make_docs(texts)), "labels", "score")
+    assert [found[i][0] for i in range(5)] == ["mit", "gpl", "bsd", "", ""]
+    assert all(0.8 <= found[i][1] <= 1 for i in range(3)) and found[4][1] == 0
+
+
 def test_licences_of_no_documents(make_docs):
     assert licences.scan_licences(make_docs([])).collect() == []
 
