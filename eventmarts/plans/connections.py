@@ -9,11 +9,13 @@ over the channels a user subscribes to.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmarts.functions.events import channel_posts, channel_subscriptions, explode_tags, private_messages
+from eventmarts.operators.products import top_products
 from eventmarts.operators.ranking import group_mode, ranks_to_columns, slots, top_k
 from eventmarts.plans.interests import DISLIKE_SLOTS, LIKE_SLOTS
 from eventmarts.plans.tags import verified_tag_list
@@ -71,6 +73,13 @@ def channel_tag_counts(events: DataFrame, verified: DataFrame, date: str | dt.da
     return tags.join(verified_tag_list(verified), "tag", "left_semi").groupBy("channel_id", "tag").count()
 
 
+def _summed_tags(subs: DataFrame, counts: DataFrame, k: int, within: Sequence[str] = (), parts: int | None = None) -> DataFrame:
+    """``(*within, user_id, rank, tag)``: the ``k`` tags used most in all channels of a user together."""
+    links = subs.select(*within, F.col("user_id").alias("row"), F.col("channel_id").alias("key"), F.lit(1).alias("weight"))
+    values = counts.select(*within, F.col("channel_id").alias("key"), F.col("tag").alias("col"), F.col("count").alias("value"))
+    return top_products(links, values, k, within, parts=parts).select(*within, F.col("row").alias("user_id"), "rank", F.col("col").alias("tag"))
+
+
 def subscription_interests(
     events: DataFrame,
     verified: DataFrame,
@@ -86,17 +95,16 @@ def subscription_interests(
     With ``per_channel`` the channel/tag counts are ranked as they are, one
     candidate per subscription row (repeats kept), so one tag may fill several
     slots.  Subscriptions of any age count, up to ``date`` when ``as_of``.
-    Counting tags per channel before the fan-out to subscribers keeps that
-    join small.
+    Tags are counted per channel before they meet the subscribers.
     """
     counts = channel_tag_counts(events, verified, date, depth)
     subs = channel_subscriptions(scan_history(events, "subscription", date if as_of else None))
     if not per_channel:
         subs = subs.distinct()
-    fanned = subs.join(counts, "channel_id")
-    if not per_channel:
-        fanned = fanned.groupBy("user_id", "tag").agg(F.sum("count").alias("count"))
-    ranked = top_k(fanned.select("user_id", "tag", "count"), ["user_id"], k)
+    if per_channel:
+        ranked = top_k(subs.join(counts, "channel_id").select("user_id", "tag", "count"), ["user_id"], k)
+    else:
+        ranked = _summed_tags(subs, counts, k)
     wide = ranks_to_columns(ranked, "user_id", None, k)
     return wide.select("user_id", *[F.col(f"tag_top_{i}").alias(f"sub_verified_tag_top_{i}") for i in range(1, k + 1)])
 
@@ -170,9 +178,10 @@ def connection_interests_range(
         .groupBy(F.col("user").alias("user_id"), F.col("subscription_channel").alias("channel_id"))
         .agg(F.min("date").alias("since"))
     )
-    fanned = first_sub.join(counts, "channel_id").where(F.col("since") <= F.col("run_date"))
-    per_user = fanned.groupBy("run_date", "user_id", "tag").agg(F.sum("count").alias("count"))
-    ranked = top_k(per_user, ["run_date", "user_id"], k)
+    held = F.sequence(F.greatest("since", F.lit(lo)), F.lit(hi), F.expr("INTERVAL 1 DAY"))
+    subs = first_sub.select(F.explode(held).alias("run_date"), "user_id", "channel_id")
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = _summed_tags(subs, counts, k, ["run_date"], parts=max(4, partitions // 16))  # of each date
     subscribed = ranks_to_columns(ranked, ["run_date", "user_id"], None, k).select(
         "run_date", "user_id", *[F.col(f"tag_top_{i}").alias(f"sub_verified_tag_top_{i}") for i in range(1, k + 1)]
     )
