@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmarts.functions.events import channel_subscriptions, private_messages
+from eventmarts.operators.products import top_products
 from eventmarts.session import materialize
 from eventmarts.sources.lake import scan_history
 
@@ -21,18 +22,17 @@ def channel_recommendations(events: DataFrame, channels: DataFrame, date: str |
     """``user_id, rank, channel_id, contacts_subscribed``: public channels that most of a user's contacts have and they lack.
 
     Contacts and subscriptions are sets, so a very active pair or a repeated
-    subscription counts once.  Counts are partial before the shuffle, and the join
-    of a user with very many contacts is split at run time.
+    subscription counts once.
     """
     sent = private_messages(scan_history(events, "message", date)).select(F.col("message_from").alias("u"), F.col("message_to").alias("v"))
-    contacts = _both_ways(_undirected(sent)).select(F.col("u").alias("user_id"), F.col("v").alias("contact_id"))
+    contacts = _both_ways(_undirected(sent)).select(F.col("u").alias("row"), F.col("v").alias("key"), F.lit(1).alias("weight"))
     public = channels.where("is_public").select("channel_id")
     has = channel_subscriptions(scan_history(events, "subscription", date)).join(public, "channel_id", "left_semi").distinct()
-    counts = contacts.join(has.withColumnRenamed("user_id", "contact_id"), "contact_id").groupBy("user_id", "channel_id")
-    lacking = counts.agg(F.count("*").alias("contacts_subscribed")).join(has, ["user_id", "channel_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("contacts_subscribed"), "channel_id")
-    ranked = lacking.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("user_id", "rank", "channel_id", "contacts_subscribed")
+    # What a user has counts against it by more than all contacts can count for it.
+    own = has.select(F.col("user_id").alias("row"), F.col("user_id").alias("key"), F.lit(-(1 << 40)).alias("weight")).distinct()
+    values = has.select(F.col("user_id").alias("key"), F.col("channel_id").alias("col"), F.lit(1).alias("value"))
+    best = top_products(contacts.unionByName(own), values, k, least_first=True)
+    return best.select(F.col("row").alias("user_id"), "rank", F.col("col").alias("channel_id"), F.col("total").alias("contacts_subscribed"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ import random
 from collections import Counter
 
 import pytest
+from example import message, subscription
 
+from eventmarts import schemas
 from eventmarts.operators import products
+from eventmarts.plans import graph
 
 
 @pytest.mark.parametrize("terms", [1, 50, products.TERMS])
@@ -45,3 +48,18 @@ def test_dates_do_not_mix_and_unknown_keys_add_nothing(spark):
     values = spark.createDataFrame([(a, 10, "x", 1), (a, 11, "x", 4), (a, 11, "y", 5), (b, 10, "z", 2)], "d date, key long, col string, value int")
     got = products.top_products(links, values, 2, ["d"], parts=2).collect()
     assert sorted(map(tuple, got)) == [(a, 1, 1, "y", 5), (a, 1, 2, "x", 5), (b, 1, 1, "z", 2)]
+
+
+def test_recommending_the_channels_of_a_hub_shuffles_no_row_per_user_and_channel(spark):
+    """One user with 300 contacts and 300 channels: 90,000 sums, of which ten a contact are asked for."""
+    rows = [message(3, i, 1, None, to=1 + i) for i in range(1, 301)] + [subscription(4, 1, c) for c in range(300)] + [subscription(4, 2, 0)]
+    events = spark.createDataFrame(rows, schemas.FLAT_EVENTS)
+    channels = spark.range(300).selectExpr("id channel_id", "id <> 5 is_public")
+    found = graph.channel_recommendations(events, channels, dt.date(2024, 1, 25))
+    assert "CoGroup" in found._jdf.queryExecution().optimizedPlan().toString()
+    got: dict[int, list] = {}
+    for r in sorted(found.collect()):
+        got.setdefault(r.user_id, []).append((r.rank, r.channel_id, r.contacts_subscribed))
+    assert set(got) == set(range(2, 302))
+    assert [c for _, c, _ in got[2]] == [1, 2, 3, 4, 6, 7, 8, 9, 10, 11]
+    assert got[3] == [(i, c, 1) for i, c in enumerate([0, 1, 2, 3, 4, 6, 7, 8, 9, 10], 1)]
