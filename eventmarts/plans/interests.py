@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmarts.functions.events import explode_tags
@@ -31,13 +31,6 @@ DISLIKE_SLOTS = slots("dislike")
 INTEREST_SLOTS = POST_SLOTS + LIKE_SLOTS + DISLIKE_SLOTS
 
 
-def _run_dates(start: Column, end: Column) -> Column:
-    """The run dates from ``start`` to ``end`` (empty when ``start`` is later)."""
-    return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).otherwise(
-        F.array().cast("array<date>")
-    )
-
-
 def _bounds(first: str | dt.date, last: str | dt.date, depth: int) -> tuple[dt.date, dt.date, dt.date]:
     if depth < 1:
         raise ValueError(f"a window needs at least one day, got depth={depth}")
@@ -47,39 +40,37 @@ def _bounds(first: str | dt.date, last: str | dt.date, depth: int) -> tuple[dt.d
     return lo - dt.timedelta(days=depth - 1), lo, hi
 
 
-def post_tag_counts(events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int) -> DataFrame:
-    """``(run_date, user_id, signal='post', tag, count)``: tag uses in the user's own messages."""
+def _per_run_date(uses: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Count uses ``(user_id, signal, tag, begin, until)`` for each run date from ``begin`` to ``until``.
+
+    Uses are brought together by user before they are copied to their run dates, so
+    neither the copies nor their counts, ranks and slots are shuffled again.
+    """
+    if as_date(first) == as_date(last):
+        return uses.groupBy("user_id", "signal", "tag").count().withColumn("run_date", F.lit(as_date(first)))
+    partitions = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = uses.where("begin <= until").repartition(partitions, "user_id").groupBy("user_id", "signal", "tag", "begin", "until").count()
+    dates = F.explode(F.sequence("begin", "until", F.expr("INTERVAL 1 DAY"))).alias("run_date")
+    return counts.select(dates, "user_id", "signal", "tag", "count").groupBy("run_date", "user_id", "signal", "tag").agg(F.sum("count").alias("count"))
+
+
+def _post_uses(events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int) -> DataFrame:
     start, lo, hi = _bounds(first, last, depth)
     posts = events.where(
         (F.col("event_type") == "message")
         & F.col("date").between(F.lit(start), F.lit(hi))
         & F.col("message_from").isNotNull()
     )
-    tags = explode_tags(posts, "date", F.col("message_from").alias("user_id"))
-    if lo == hi:
-        counts = tags.groupBy("user_id", "tag").count()
-        return counts.select(F.lit(lo).alias("run_date"), "user_id", "tag", "count", F.lit("post").alias("signal"))
-    per_day = tags.groupBy("date", "user_id", "tag").count()
-    until = F.least(F.date_add("date", depth - 1), F.lit(hi))
-    fanned = per_day.select(
-        F.explode(_run_dates(F.greatest("date", F.lit(lo)), until)).alias("run_date"), "user_id", "tag", "count"
-    )
-    return fanned.groupBy("run_date", "user_id", "tag").agg(F.sum("count").alias("count")).withColumn(
-        "signal", F.lit("post")
-    )
+    until = F.least(F.date_add("date", depth - 1), F.lit(hi)).alias("until")
+    return explode_tags(posts, F.col("message_from").alias("user_id"), F.lit("post").alias("signal"), F.greatest("date", F.lit(lo)).alias("begin"), until)
 
 
-def reaction_tag_counts(
-    events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int, as_of: bool = True
-) -> DataFrame:
-    """``(run_date, user_id, signal, tag, count)`` for reactions in each window.
+def post_tag_counts(events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int) -> DataFrame:
+    """``(run_date, user_id, signal='post', tag, count)``: tag uses in the user's own messages."""
+    return _per_run_date(_post_uses(events, first, last, depth), first, last)
 
-    Each reaction matches every stored row of the message it names; with
-    ``as_of`` a match counts only for run dates on or after that row's date.
-    Only the id, date and tags of the history are read, untagged messages are
-    dropped before the join and tags are exploded after it.  The
-    signal is ``like`` or ``dislike``, and NULL for every other reaction type.
-    """
+
+def _reaction_uses(events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int, as_of: bool) -> DataFrame:
     start, lo, hi = _bounds(first, last, depth)
     reactions = events.where(
         (F.col("event_type") == "reaction")
@@ -96,29 +87,31 @@ def reaction_tag_counts(
     messages = history.where(F.col("message_id").isNotNull() & (F.size("tags") > 0)).select(
         "message_id", F.col("date").alias("message_date"), "tags"
     )
-    matched = reactions.join(messages, "message_id")
-    if lo == hi:
-        tags = explode_tags(matched, "user_id", "signal")
-        return tags.groupBy("user_id", "signal", "tag").count().withColumn("run_date", F.lit(lo))
-    begin = F.greatest("reaction_date", F.lit(lo))
-    if as_of:
-        begin = F.greatest(begin, "message_date")
+    begin = F.greatest("reaction_date", F.lit(lo), *(["message_date"] if as_of else []))
     until = F.least(F.date_add("reaction_date", depth - 1), F.lit(hi))
-    fanned = matched.select(
-        F.explode(_run_dates(begin, until)).alias("run_date"), "user_id", "signal", "tags"
-    )
-    tags = explode_tags(fanned, "run_date", "user_id", "signal")
-    return tags.groupBy("run_date", "user_id", "signal", "tag").count()
+    return explode_tags(reactions.join(messages, "message_id"), "user_id", "signal", begin.alias("begin"), until.alias("until"))
+
+
+def reaction_tag_counts(
+    events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int, as_of: bool = True
+) -> DataFrame:
+    """``(run_date, user_id, signal, tag, count)`` for reactions in each window.
+
+    Each reaction matches every stored row of the message it names; with
+    ``as_of`` a match counts only for run dates on or after that row's date.
+    Only the id, date and tags of the history are read, untagged messages are
+    dropped before the join and tags are exploded after it.  The
+    signal is ``like`` or ``dislike``, and NULL for every other reaction type.
+    """
+    return _per_run_date(_reaction_uses(events, first, last, depth, as_of), first, last)
 
 
 def signal_counts(
     events: DataFrame, first: str | dt.date, last: str | dt.date, depth: int, as_of: bool = True
 ) -> DataFrame:
     """Posts and reactions of every type as ``(run_date, user_id, signal, tag, count)``."""
-    cols = ["run_date", "user_id", "signal", "tag", "count"]
-    posts = post_tag_counts(events, first, last, depth).select(*cols)
-    reactions = reaction_tag_counts(events, first, last, depth, as_of).select(*cols)
-    return posts.unionByName(reactions)
+    uses = _post_uses(events, first, last, depth).unionByName(_reaction_uses(events, first, last, depth, as_of))
+    return _per_run_date(uses, first, last).select("run_date", "user_id", "signal", "tag", "count")
 
 
 def user_tag_signal_counts(events: DataFrame, date: str | dt.date, depth: int) -> DataFrame:

@@ -36,3 +36,11 @@ def test_marts_avoid_cartesian_products_and_python_rows(spark):
 def test_top_k_is_pushed_below_the_shuffle(spark):
     text = plan(jobs.post_interests(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_interests_of_many_dates_are_shuffled_once_by_user(spark):
+    from eventmarts.plans import interests
+
+    ev = jobs.events(spark, data_dir("sf0.001"))
+    text = plan(interests.user_interests_range(ev, jobs.BACKFILL_FIRST, jobs.BACKFILL_LAST, 28))
+    assert "hashpartitioning(user_id" in text and "hashpartitioning(run_date" not in text
