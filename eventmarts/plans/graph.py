@@ -132,51 +132,52 @@ def pagerank(
     tol: float = 1e-10,
     max_rounds: int = 300,
     check_every: int = 5,
+    leap_every: int = 10,
 ) -> DataFrame:
     """``(node, rank)``: PageRank of a weighted directed graph, ranks summing to 1.
 
     Nodes without out-weight spread their rank evenly over all nodes.  Each
     round joins ranks with the normalized out-edges and sums the
-    contributions per target; the dangling mass and the node count enter as
-    scalar subqueries.  Rounds stop when the total absolute change falls below
+    contributions per target; the dangling mass enters as a scalar subquery.
+    Rounds stop when the total absolute change falls below
     ``tol``; the distance to the fixed point is then at most
     ``tol * damping / (1 - damping)`` in total.
+
+    Users who like only themselves or each other keep their error longest: it
+    shrinks by exactly ``damping`` a round.  Every ``leap_every`` rounds that part is
+    taken off at once, which saves most rounds.  No join of a round broadcasts, so
+    nothing but counts reaches the driver, and the edges are partitioned only once.
     """
     edges = materialize(edges, "pagerank-edges")
-    nodes = materialize(
-        edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct(),
-        "pagerank-nodes",
-    )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "pagerank-norm")
-    sinks = materialize(nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"), "pagerank-sinks")
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = edges.join(out_w.hint("merge"), "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    norm = shares.repartition(partitions, "src").persist()
+    ends = edges.select(F.col("src").alias("node"), F.lit(False).alias("sink")).unionByName(edges.select(F.col("dst").alias("node"), F.lit(True).alias("sink")))
+    nodes = materialize(ends.groupBy("node").agg(F.min("sink").alias("sink")), "pagerank-nodes")
     n = nodes.count()
-    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)), "pagerank-ranks")
-    teleport = (1.0 - damping) / n
+    start = F.lit(1.0 / n if n else 0.0)
+    ranks = nodes.select("node", "sink", start.alias("rank"), start.alias("last"), start.alias("older"))
     for i in range(1, max_rounds + 1):
-        dangling = ranks.join(sinks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        dangling = ranks.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
-            ranks.join(norm, ranks["node"] == norm["src"])
+            ranks.select(F.col("node").alias("src"), "rank")
+            .join(norm.hint("merge"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        new = nodes.join(contrib, "node", "left").select(
-            "node",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-        )
-        new = materialize(new, "pagerank-ranks")
-        if i % check_every == 0:
-            change = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-                F.sum(F.abs(F.col("rank") - F.col("old")))
-            ).first()[0]
-            ranks = new
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new
+        rank = F.lit((1.0 - damping) / max(n, 1)) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))
+        new = ranks.join(contrib.hint("merge"), "node", "left").select("node", "sink", rank.alias("rank"), F.col("rank").alias("last"), F.col("last").alias("older"))
+        ranks = materialize(new, "pagerank-ranks")
+        if i % check_every == 0 and (ranks.agg(F.sum(F.abs(F.col("rank") - F.col("last")))).first()[0] or 0.0) < tol:
+            break
+        if i % leap_every == 0:
+            leap = (F.col("rank") - F.lit(damping**2) * F.col("older")) / F.lit(1.0 - damping**2)
+            ranks = ranks.withColumn("rank", leap)
     else:
         raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
-    return ranks
+    norm.unpersist()
+    return ranks.select("node", "rank")
 
 
 def influence_rank(events: DataFrame, date: str | dt.date) -> DataFrame:

@@ -44,3 +44,21 @@ def test_interests_of_many_dates_are_shuffled_once_by_user(spark):
     ev = jobs.events(spark, data_dir("sf0.001"))
     text = plan(interests.user_interests_range(ev, jobs.BACKFILL_FIRST, jobs.BACKFILL_LAST, 28))
     assert "hashpartitioning(user_id" in text and "hashpartitioning(run_date" not in text
+
+
+def _broadcasts(spark, monkeypatch, module, run) -> int:
+    """How many of the stages that ``run`` stores are planned with a broadcast join."""
+    plans = []
+    store = module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df, *a: (plans.append(plan(df)), store(df, *a))[1])
+    run()
+    assert plans
+    return sum("BroadcastHashJoin" in p for p in plans)
+
+
+def test_rounds_over_graphs_broadcast_nothing(spark, monkeypatch):
+    from eventmarts.plans import graph
+
+    edges = spark.createDataFrame([(1, 2, 3.0), (2, 3, 1.0), (1, 3, 2.0), (3, 4, 1.0), (4, 5, 4.0)], "a long, b long, weight double")
+    likes = edges.toDF("src", "dst", "w")
+    assert _broadcasts(spark, monkeypatch, graph, lambda: graph.pagerank(likes)) == 0
