@@ -3,7 +3,8 @@
 Groups are found by modularity, the share of messages inside groups beyond what the
 users' activity alone would give.  Users move to the neighbouring group that raises
 it most; when few still move, each group becomes one node and the moves go on between
-groups.  Every round is a join and some aggregates, stored in the checkpoint folder.
+groups.  Every round is a join and some aggregates, stored in the checkpoint folder.  Its joins never
+broadcast: over many rounds, even small tables would add up on the driver.
 """
 
 from __future__ import annotations
@@ -30,15 +31,15 @@ def contact_weights(events: DataFrame, date: str | dt.date) -> DataFrame:
 
 def _moved(links: DataFrame, nodes: DataFrame, total: float, turn: int) -> DataFrame:
     """Each node with the group it is best in; half of the nodes may move, so that two don't just swap."""
-    around = links.join(nodes.select(F.col("node").alias("to"), "group"), "to").select("node", "group", "weight")
+    around = links.join(nodes.select(F.col("node").alias("to"), "group").hint("merge"), "to").select("node", "group", "weight")
     stay = nodes.select("node", "group", F.lit(0.0).alias("weight"))
     sizes = nodes.groupBy("group").agg(F.sum("degree").alias("size"))
     options = (
         around.unionByName(stay)
         .groupBy("node", "group")
         .agg(F.sum("weight").alias("weight"))
-        .join(sizes, "group")
-        .join(nodes.select("node", F.col("group").alias("own"), "degree"), "node")
+        .join(sizes.hint("merge"), "group")
+        .join(nodes.select("node", F.col("group").alias("own"), "degree").hint("merge"), "node")
     )
     others = F.col("size") - F.when(F.col("group") == F.col("own"), F.col("degree")).otherwise(0.0)
     options = options.withColumn("gain", F.col("weight") - F.col("degree") * others / total)
@@ -69,8 +70,8 @@ def communities(weights: DataFrame) -> DataFrame:
         if not moved:
             break
         groups = placed.select("node", F.col("group").alias("into"))
-        members = materialize(members.join(groups.withColumnRenamed("node", "group"), "group").select("node", F.col("into").alias("group")), "communities")
-        joined = links.join(groups, "node").join(groups.select(F.col("node").alias("to"), F.col("into").alias("to_group")), "to")
+        members = materialize(members.join(groups.withColumnRenamed("node", "group").hint("merge"), "group").select("node", F.col("into").alias("group")), "communities")
+        joined = links.join(groups.hint("merge"), "node").join(groups.select(F.col("node").alias("to"), F.col("into").alias("to_group")).hint("merge"), "to")
         links = materialize(
             joined.where("into <> to_group").groupBy(F.col("into").alias("node"), F.col("to_group").alias("to")).agg(F.sum("weight").alias("weight")), "communities"
         )

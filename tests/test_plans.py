@@ -57,8 +57,9 @@ def _broadcasts(spark, monkeypatch, module, run) -> int:
 
 
 def test_rounds_over_graphs_broadcast_nothing(spark, monkeypatch):
-    from eventmarts.plans import graph
+    from eventmarts.plans import communities, graph
 
     edges = spark.createDataFrame([(1, 2, 3.0), (2, 3, 1.0), (1, 3, 2.0), (3, 4, 1.0), (4, 5, 4.0)], "a long, b long, weight double")
+    assert _broadcasts(spark, monkeypatch, communities, lambda: communities.communities(edges)) == 0
     likes = edges.toDF("src", "dst", "w")
     assert _broadcasts(spark, monkeypatch, graph, lambda: graph.pagerank(likes)) == 0
