@@ -45,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_ids`` of each document."""
-    return pieces.encode(docs.select("doc_id", "text"), pieces.load_pieces()).drop("text")
+    return pieces.encode(docs.select("doc_id", "text"), pieces.load_pieces(), keep_text=False)
 
 
 STAGES = [

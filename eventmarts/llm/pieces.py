@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from eventmarts.llm.text import lists, with_text_columns
 
 BLANK = "▁"  # stands for a blank in the model's pieces
-CACHED = 1 << 18  # encoded words that a task remembers
+CACHED = 1 << 17  # encoded words that a task remembers, about 30 MB
 UNKNOWN_PENALTY = 10.0  # below the least piece score, for a character spelled in bytes
 
 
@@ -101,8 +101,8 @@ class Encoder:
         return ids
 
 
-def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids``, the text as piece ids, and ``n_ids``.
+def encode(docs: DataFrame, pieces: Pieces, keep_text: bool = True) -> DataFrame:
+    """Add ``ids``, the text as piece ids, and ``n_ids``; without ``keep_text`` the text is left out.
 
     As SentencePiece does, a blank is put before the text.  An empty or NULL
     text has no ids.  Input columns of these names are replaced.
@@ -119,9 +119,8 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
         return compute
 
-    return with_text_columns(
-        docs, prepare, [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_ids", T.LongType())]
-    )
+    fields = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_ids", T.LongType())]
+    return with_text_columns(docs, prepare, fields, keep_text=keep_text)
 
 
 def decode(rows: DataFrame, pieces: Pieces, name: str = "decoded") -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Text is worked on in slices of about this many bytes, so memory does not
-# depend on the size of a batch; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+# depend on the size of a batch; a longer text is a slice of its own.  Arrays
+# made from a slice take up to a hundred times its size.
+SLICE_BYTES = 1 << 18
 
 # What each byte of UTF-8 text is within a word: itself, a small letter for
 # A-Z, or 0 between words.
@@ -135,6 +136,7 @@ def with_text_columns(
         for batch in batches:
             for part in slices(batch, text):
                 yield pa.RecordBatch.from_arrays([*map(part.column, kept), *compute(part)], schema.names)
+            batch = part = None  # else they stay in memory while the next batch is read
 
     return docs.mapInArrow(run, schema)
 

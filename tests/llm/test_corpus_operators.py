@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from eventmarts.llm import (
     toxicity,
     url_rules,
 )
+from eventmarts.llm.text import slices, word_arrays
 
 ODD = [None, "", " \n ", "é", "Ünïcode 漢字 \U0001f600 x", "a " * 30000, "\x00\x7f--"]
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -242,6 +244,25 @@ def test_pieces_decode_to_the_text(make_docs, prose):
         assert score(encoder.encode(text)) == pytest.approx(best(" " + text))
 
 
+def test_pieces_can_leave_the_text_out(make_docs):
+    vocabulary = pieces.load_pieces()
+    docs = make_docs([*ODD, "some more words"])
+    short = pieces.encode(docs, vocabulary, keep_text=False)
+    assert short.columns == [c for c in docs.columns if c != "text"] + ["ids", "n_ids"]
+    assert by_id(short, "ids") == by_id(pieces.encode(docs, vocabulary), "ids")
+
+
+def test_rating_a_large_batch_needs_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"word{i * k % 997}" for k in range(300)) for i in range(2000)]})
+    assert batch.nbytes > 3 << 20
+    tracemalloc.start()
+    for part in slices(batch, "text"):
+        quality.style(word_arrays(part.column("text")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_fingerprints_ignore_order_and_add_up(spark, make_docs, prose):
     a, b, c = ("\n".join(prose(9) for _ in range(6)) for _ in range(3))
     texts = [a, b, a + "\n" + b, "\n".join([*a.split("\n")[::-1]]), a + "\n" + c, None, ""]
