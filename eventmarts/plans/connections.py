@@ -104,7 +104,8 @@ def subscription_interests(
     if per_channel:
         ranked = top_k(subs.join(counts, "channel_id").select("user_id", "tag", "count"), ["user_id"], k)
     else:
-        ranked = _summed_tags(subs, counts, k)
+        # Each part gets the counts of nearly all channels, so there are only as many as keep the cluster busy.
+        ranked = _summed_tags(subs, counts, k, parts=2 * events.sparkSession.sparkContext.defaultParallelism)
     wide = ranks_to_columns(ranked, "user_id", None, k)
     return wide.select("user_id", *[F.col(f"tag_top_{i}").alias(f"sub_verified_tag_top_{i}") for i in range(1, k + 1)])
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmarts import schemas
+from eventmarts.functions.events import row_fingerprint
 from eventmarts.plans import connections, interests, tags
 from eventmarts.sources import lake, raw, sinks
 
@@ -53,6 +54,15 @@ def delivered_log(spark: SparkSession, log_path: str, root: str, before: dt.date
     return log
 
 
+def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct flat event rows that ``known`` lacks; of the known rows only fingerprints are shuffled."""
+    same_types = known.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
+    marked, seen = (
+        df.withColumns(dict(zip(("_a", "_b"), row_fingerprint(df, rows.columns)))) for df in (rows.distinct(), same_types)
+    )
+    return marked.join(seen.select("_a", "_b"), ["_a", "_b"], "left_anti").select(*rows.columns)
+
+
 def _run_batch(
     spark: SparkSession, log_path: str, lines: DataFrame, verified: DataFrame, root: str, day: dt.date, depth: int, threshold: int
 ) -> None:
@@ -61,7 +71,7 @@ def _run_batch(
     valid = raw.valid_events(parsed)
     touched = [r["date"] for r in valid.select("date").distinct().collect()]
     known = delivered_log(spark, log_path, root, day).where(F.col("date").isin(touched))
-    fresh = raw.to_stored(valid.subtract(known))
+    fresh = raw.to_stored(rows_not_in(valid, known))
     fresh.write.mode("overwrite").parquet(sinks.partition_path(os.path.join(root, "added"), day, "batch"))
     log = delivered_log(spark, log_path, root, day + dt.timedelta(days=1))
     user_root = mart_path(root, "user_interests", depth)

@@ -10,6 +10,8 @@ from compare import compare, data_dir, duckdb_rows
 from pyspark.sql import functions as F
 
 from eventmarts import jobs, oracle, runs
+from eventmarts.operators.products import top_products
+from eventmarts.plans import connections
 from eventmarts.sources import ingest, raw, sinks
 
 FIRST = dt.date(2022, 6, 1)
@@ -66,6 +68,27 @@ def test_a_stopped_job_goes_on_and_only_changed_batches_run_again(spark, scratch
     assert rejects.where("reason is null").count() == 0 and len(sinks.list_partitions(spark, os.path.join(root, "rejects"), "batch")) == 5
 
 
+def test_delivered_rows_are_compared_with_the_log_in_every_column(spark):
+    fields = "event_type string, date date, ts timestamp_ntz, lat double, message_id long, tags array<string>"
+    ts, day = dt.datetime(2022, 6, 1, 8), FIRST
+    a, b = ("message", day, ts, 0.0, 1, ["x", None]), ("message", day, ts, None, None, None)
+    rows = [a, a, b, (*a[:5], ["x"]), (*a[:4], None, a[5]), (*a[:3], None, 1, a[5]), (*b[:5], [])]
+    new = spark.createDataFrame(rows, fields)
+    known = spark.createDataFrame([(*a[:3], -0.0, *a[4:]), b, b], fields)
+    assert _rows(runs.rows_not_in(new, known)) == _rows(new.subtract(known)) == sorted(map(str, new.collect()[3:]))
+
+
+def test_subscriptions_are_not_split_further_with_more_partitions(spark, monkeypatch):
+    folder, found = data_dir("sf0.001"), []
+    monkeypatch.setattr(connections, "top_products", lambda *a, parts=None, **k: found.append(parts) or top_products(*a, parts=parts, **k))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for n in (before, "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        jobs.subscription_interests(spark, folder)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] is not None
+
+
 def test_restated_figures_are_those_of_the_merged_log(spark, scratch, lake):
     folder = data_dir("sf0.001")
     found = {tuple(r)[:4]: (r.old_value, r.new_value) for r in jobs.zone_mart_restatement(spark, folder).collect()}
