@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmarts.functions.events import acting_user, month_start, week_start
-from eventmarts.functions.geo import local_time, nearest_city
+from eventmarts.functions.geo import local_time, nearest_city, unit_vector_km
+from eventmarts.operators.encounters import count_encounters
 from eventmarts.operators.proximity import pairs_within
 from eventmarts.operators.visits import city_visits
+from eventmarts.session import materialize
 from eventmarts.sources.lake import as_date, scan_history
 
 
@@ -374,39 +376,39 @@ def recommendation_outcomes(events: DataFrame, located: DataFrame, first: dt.dat
 
     Runs are a week apart, from ``first`` to ``last``, and each recommends what
     ``friend_recommendations`` does as of the day before.  All runs are found in one
-    pass: a user's position holds from its day until the next one, a subscription and
-    a first contact from their day on.  ``contacted`` pairs write to each other in the
-    week after the run, ``new_pairs`` were in no earlier run.
+    pass: a user's position holds until a later one, a subscription and a first contact
+    from their day on.  ``contacted`` pairs write to each other in the week after the
+    run, ``new_pairs`` were in no earlier run.  Pairs are counted where they are found
+    and never shuffled.
     """
-    runs = located.sparkSession.range((last - first).days // 7 + 1).select(F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias("run_date"))
+    n_runs = (last - first).days // 7 + 1
+    last = first + dt.timedelta(7 * (n_runs - 1))
+    week = F.floor(F.date_diff("date", F.lit(first)) / 7).cast("int")
+    next_run = F.greatest(F.lit(0), week + 1)
     order = F.struct("ts", "message_id", (-F.col("lat")).alias("nlat"), (-F.col("lon")).alias("nlon"), "lat", "lon")
-    daily = located.where(F.col("date") < F.lit(last)).groupBy("user_id", "date").agg(F.max(order).alias("p"))
-    following = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
-    # The first run after the position's day, and every week until a later position replaces it.
-    start = F.date_add(F.lit(first), (F.greatest(F.lit(0), F.floor(F.date_diff("date", F.lit(first)) / 7) + 1) * 7).cast("int"))
-    end = F.least(F.coalesce("following", F.lit(last)), F.lit(last))
-    spans = daily.withColumn("following", following).select("user_id", "p.lat", "p.lon", start.alias("start"), end.alias("end")).where("start <= end")
-    placed = spans.select("user_id", "lat", "lon", F.explode(F.sequence("start", "end", F.expr("interval 7 days"))).alias("run_date"))
-    near = pairs_within(placed, radius_km, within=["run_date"]).select("run_date", F.col("left_id").alias("a"), F.col("right_id").alias("b"))
+    latest = located.where(F.col("date") < F.lit(last)).groupBy("user_id", next_run.alias("run")).agg(F.max(order).alias("p"))
+    by_run = Window.partitionBy("user_id").orderBy("run")
+    held = latest.select("user_id", "run", F.max("p").over(by_run).alias("p"), F.lead("run", 1, n_runs).over(by_run).alias("until"))
+    x, y, z = unit_vector_km("p.lat", "p.lon")
+    places = held.groupBy("user_id").agg(F.collect_list(F.struct("run", "until", x.alias("x"), y.alias("y"), z.alias("z"))).alias("places"))
     joined = (
         events.where((F.col("event_type") == "subscription") & F.col("user").isNotNull() & F.col("subscription_channel").isNotNull())
-        .groupBy(F.col("user").alias("user_id"), F.col("subscription_channel").alias("channel_id"))
-        .agg(F.min("date").alias("since"))
+        .where(F.col("date") < F.lit(last))
+        .groupBy(F.col("user").alias("user_id"), F.col("subscription_channel").alias("id"))
+        .agg(F.min(next_run).alias("run"))
     )
-    of_a = joined.select(F.col("user_id").alias("a"), "channel_id", F.col("since").alias("a_since"))
-    of_b = joined.select(F.col("user_id").alias("b"), "channel_id", F.col("since").alias("b_since"))
-    both = near.join(of_a, "a").where("a_since < run_date").join(of_b, ["b", "channel_id"]).where("b_since < run_date")
-    wrote = events.where((F.col("event_type") == "message") & F.col("message_from").isNotNull() & F.col("message_to").isNotNull())
+    groups = joined.groupBy("user_id").agg(F.collect_list(F.struct("id", "run")).alias("groups"), F.min("run").alias("since"))
+    # Where somebody was before their first subscription is of no use.
+    users = places.join(groups, "user_id").select("user_id", F.filter("places", lambda p: p["until"] > F.col("since")).alias("places"), "groups")
+    wrote = events.where((F.col("event_type") == "message") & (F.col("message_from") != F.col("message_to")))
     pair = [F.least("message_from", "message_to").alias("a"), F.greatest("message_from", "message_to").alias("b")]
-    contacts = wrote.groupBy(*pair).agg(F.min("date").alias("met"))
-    found = both.select("run_date", "a", "b").distinct().join(contacts, ["a", "b"], "left").where("met is null or met >= run_date")
-    found = found.withColumn("earliest", F.min("run_date").over(Window.partitionBy("a", "b")))
-    counts = found.groupBy("run_date").agg(
-        F.count("*").alias("recommended"),
-        F.count_if(F.col("earliest") == F.col("run_date")).alias("new_pairs"),
-        F.count_if(F.col("met") < F.date_add("run_date", 7)).alias("contacted"),
+    met = wrote.where(F.col("date") < F.date_add(F.lit(last), 7)).groupBy(*pair).agg(F.greatest(F.lit(-1), F.min(week)).alias("run"))
+    counts = count_encounters(materialize(users, "placed-subscribers"), met, n_runs, radius_km)
+    runs = located.sparkSession.range(n_runs).withColumnRenamed("id", "run")
+    return runs.join(counts, "run", "left").select(
+        F.date_add(F.lit(first), (F.col("run") * 7).cast("int")).alias("run_date"),
+        *[F.coalesce(n, F.lit(0).cast("long")).alias(name) for n, name in (("pairs", "recommended"), ("fresh", "new_pairs"), ("meet", "contacted"))],
     )
-    return runs.join(counts, "run_date", "left").fillna(0)
 
 
 __all__ = [
